@@ -63,20 +63,22 @@ def slice_stats(raw: DataFrame) -> DataFrame:
     )
 
 
-def feed_day_health(raw: DataFrame, locations_per_feed: DataFrame) -> DataFrame:
-    """Per raw feed-day: actual and expected rows, rows outside the day, first and last hour.
-
-    Expected rows are 24 times the feed's greatest per-snapshot location count.
-    """
+def feed_day_health(raw: DataFrame) -> DataFrame:
+    """Per raw feed-day: rows, rows whose hour is outside the day, first and last hour."""
     day_start = F.col("partition_date").cast("timestamp_ntz")
-    outside = ~((F.col("hour_ts_utc") >= day_start) & (F.col("hour_ts_utc") < day_start + F.expr("INTERVAL 1 DAY")))
-    stats = raw.groupBy(*FEED_DAY).agg(
+    inside = (F.col("hour_ts_utc") >= day_start) & (F.col("hour_ts_utc") < day_start + F.expr("INTERVAL 1 DAY"))
+    return raw.groupBy(*FEED_DAY).agg(
         F.count(F.lit(1)).alias("actual_rows"),
-        F.count_if(outside).alias("rows_outside"),
+        F.count_if(~inside).alias("rows_outside"),
         F.min("hour_ts_utc").alias("first_hour"),
         F.max("hour_ts_utc").alias("last_hour"),
     )
-    return stats.join(locations_per_feed, "feed_id", "left").withColumn(
+
+
+def expected_rows(raw: DataFrame, committed_rows: DataFrame) -> DataFrame:
+    """``feed_day_health`` plus expected_rows: 24 times the feed's greatest
+    per-snapshot location count."""
+    return feed_day_health(raw).join(feed_locations(committed_rows), "feed_id", "left").withColumn(
         "expected_rows", (F.lit(24) * F.col("locations")).cast("bigint")
     )
 
@@ -99,15 +101,16 @@ def replay_counts(raw: DataFrame) -> DataFrame:
     )
 
 
-def missing_feed_days(committed_rows: DataFrame, days: DataFrame) -> DataFrame:
-    """Feed-days of a span with no committed snapshot (a backfill plan).
+def missing_feed_days(committed_rows: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """Feed-days of the inclusive span with no committed snapshot (a backfill plan).
 
-    ``days`` holds one ``partition_date`` per day of the span. Feeds times days
-    is the plan's own grid, sized by the span and the feeds, not by the rows.
+    Each feed row generates its own days of the span, so the plan is sized by
+    feeds times span days and never pairs rows with rows.
     """
-    feeds = committed_rows.select("feed_id").distinct()
+    days = F.sequence(F.lit(first_day), F.lit(last_day), F.expr("INTERVAL 1 DAY"))
+    wanted = committed_rows.select("feed_id").distinct().select("feed_id", F.explode(days).alias("partition_date"))
     covered = committed_rows.select(*FEED_DAY).distinct()
-    return feeds.crossJoin(days).join(covered, FEED_DAY, "left_anti")
+    return wanted.join(covered, FEED_DAY, "left_anti")
 
 
 def snapshot_revisions(committed_rows: DataFrame) -> DataFrame:
@@ -125,7 +128,14 @@ def snapshot_revisions(committed_rows: DataFrame) -> DataFrame:
         .agg(F.max("file_name").alias("previous_file"))
     )
     value_cols = [F.col(v).cast("double").alias(v) for v in schemas.RAW_VARIABLES]
-    rows = committed_rows.select(*SNAPSHOT, "city_id", "hour_ts_utc", *value_cols).distinct()
+    both_names = pairs.select(*FEED_DAY, F.col("newest_file").alias("file_name")).unionByName(
+        pairs.select(*FEED_DAY, F.col("previous_file").alias("file_name"))
+    )
+    rows = (
+        committed_rows.join(both_names, SNAPSHOT, "left_semi")
+        .select(*SNAPSHOT, "city_id", "hour_ts_utc", *value_cols)
+        .distinct()
+    )
     newest = rows.join(
         pairs.select(*FEED_DAY, F.col("newest_file").alias("file_name"), "previous_file"), SNAPSHOT
     ).withColumnRenamed("file_name", "newest_file")
