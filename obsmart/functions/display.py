@@ -115,12 +115,17 @@ def heat_class(count: Column) -> Column:
 
 def one_decimal(value: Column, missing: str = "n/a") -> Column:
     """Fixed one-decimal text; null gives ``missing``."""
-    return F.coalesce(F.format_number(value, "0.0"), F.lit(missing))
+    return F.coalesce(F.call_function("format_number", value, F.lit("0.0")), F.lit(missing))
 
 
 def signed_one_decimal(value: Column, missing: str = "n/a") -> Column:
-    """One-decimal text with a forced sign, e.g. '+3.1' and '-3.4'."""
-    return F.coalesce(F.format_number(value, "+0.0;-0.0"), F.lit(missing))
+    """One-decimal text with a forced sign, e.g. '+3.1' and '-3.4'.
+
+    The value is first rounded to nine places, so floating-point noise from
+    the order of a sum cannot move a tie such as 20.75 to either side.
+    """
+    steady = F.round(value, 9)
+    return F.coalesce(F.call_function("format_number", steady, F.lit("+0.0;-0.0")), F.lit(missing))
 
 
 def plain_number(value: Column) -> Column:
