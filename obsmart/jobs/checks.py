@@ -16,7 +16,7 @@ from obsmart.jobs.shared_sql import (
     flag_ctes,
     with_ctes,
 )
-from obsmart.plans import marts, quality, staging
+from obsmart.plans import marts, quality
 
 # Freshness is rated against this instant.
 FRESHNESS_AS_OF = dt.datetime(2026, 8, 2, 12, 0, 0, tzinfo=dt.timezone.utc)
@@ -203,28 +203,13 @@ FROM (SELECT feed_id, max(ingested_at_utc) AS last_load,
 """
 
 
-def suite_checks(inputs: Inputs, staged=None, raw_rows=None, fact=None, summary=None, flags=None):
-    """The configured checks as (check_name, table_name, violations)."""
-    staged = inputs.staged if staged is None else staged
-    raw_rows = inputs.raw if raw_rows is None else raw_rows
-    fact = inputs.fact if fact is None else fact
-    summary = inputs.summary if summary is None else summary
-    flags = inputs.flags if flags is None else flags
+def suite_checks(inputs: Inputs) -> list:
+    """The configured checks over the warehouse folder's tables."""
     first, last = _calendar_bounds()
-    fact_rows = staging.fact_rows(fact)
-    return [
-        ("check_not_null", "hourly_fact", quality.fact_not_null(fact)),
-        ("check_unique", "hourly_fact", quality.fact_unique(fact)),
-        ("check_relationships", "hourly_fact", quality.fact_relationships(fact, inputs.locations, first, last)),
-        ("check_null_rates", "hourly_fact", quality.null_rates(fact_rows)),
-        ("check_range", "staged", quality.staged_ranges(staged)),
-        ("check_values", "staged", quality.staged_codes(staged)),
-        ("check_row_count", "raw", quality.raw_row_counts(raw_rows, inputs.committed)),
-        ("check_partition_bounds", "raw", quality.raw_partition_bounds(raw_rows)),
-        ("check_expression", "daily_summary", quality.summary_complete_days(summary)),
-        ("check_orderings", "daily_summary", quality.summary_orderings(summary)),
-        ("check_anomaly_hours", "anomalies", quality.anomaly_hours_in_fact(flags, fact)),
-    ]
+    return quality.standard_checks(
+        inputs.locations, inputs.committed, inputs.staged, inputs.raw, inputs.fact, inputs.summary, inputs.flags,
+        first, last,
+    )
 
 
 def check_suite(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -37,13 +37,18 @@ def upsert_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> D
     return kept.unionByName(batch)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Write ``df`` partitioned by ``partition_col``, replacing only the
-    partitions it holds and leaving every other partition untouched."""
+def replace_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
+    """Write ``df`` partitioned by ``partition_cols``, replacing only the
+    partitions it holds and leaving every other partition untouched.
+
+    Rows are clustered by the partition columns first, so each task writes
+    few partitions and each partition gets few files.
+    """
     (
-        df.write.mode("overwrite")
+        df.repartition(*partition_cols)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
+        .partitionBy(*partition_cols)
         .parquet(path)
     )
 

@@ -149,3 +149,32 @@ def gate(results: DataFrame) -> DataFrame:
         raise CheckFailed("checks failed: " + ", ".join(failed))
     return results
 
+
+
+def standard_checks(
+    locations: DataFrame,
+    committed_rows: DataFrame,
+    staged: DataFrame,
+    raw_rows: DataFrame,
+    fact: DataFrame,
+    summary: DataFrame,
+    flags: DataFrame,
+    first_day: dt.date,
+    last_day: dt.date,
+) -> list[tuple[str, str, DataFrame]]:
+    """The configured checks of every layer as (check_name, table_name, violations)."""
+    from obsmart.plans.staging import fact_rows
+
+    return [
+        ("check_not_null", "hourly_fact", fact_not_null(fact)),
+        ("check_unique", "hourly_fact", fact_unique(fact)),
+        ("check_relationships", "hourly_fact", fact_relationships(fact, locations, first_day, last_day)),
+        ("check_null_rates", "hourly_fact", null_rates(fact_rows(fact))),
+        ("check_range", "staged", staged_ranges(staged)),
+        ("check_values", "staged", staged_codes(staged)),
+        ("check_row_count", "raw", raw_row_counts(raw_rows, committed_rows)),
+        ("check_partition_bounds", "raw", raw_partition_bounds(raw_rows)),
+        ("check_expression", "daily_summary", summary_complete_days(summary)),
+        ("check_orderings", "daily_summary", summary_orderings(summary)),
+        ("check_anomaly_hours", "anomalies", anomaly_hours_in_fact(flags, fact)),
+    ]
