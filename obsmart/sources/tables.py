@@ -78,3 +78,16 @@ def read_location_list(spark: SparkSession, path: str, fmt: str = "csv") -> Data
         .csv(path)
     )
     return rows.withColumn("position", F.monotonically_increasing_id())
+
+
+class EmptyLocationList(ValueError):
+    """The location list has no rows."""
+
+
+def load_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The location list with its fixed schema, in request order; an empty
+    list is refused. Text is kept exactly as stored."""
+    rows = locations(spark, tables_dir)
+    if rows.isEmpty():
+        raise EmptyLocationList(f"no locations in {table_path(tables_dir, LOCATIONS)}")
+    return rows.orderBy("position")
