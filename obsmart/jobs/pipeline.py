@@ -18,7 +18,7 @@ from obsmart.jobs.shared_sql import (
     with_ctes,
 )
 from obsmart.plans import ingest, pipeline, warehouse
-from obsmart.session import fresh_dir
+from obsmart.session import fresh_dir, materialize
 from obsmart.sources import landing
 
 UPSERT_FROM = dt.date(2026, 4, 15)
@@ -184,7 +184,8 @@ def land_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs = Inputs(spark, tables_dir)
     finals = ingest.final_attempts(ingest.distinct_attempts(inputs.responses))
     root = fresh_dir(spark, "landing")
-    return landing.land(spark, ingest.flatten(finals), inputs.committed, root, strict=False)
+    new_rows = materialize(ingest.flatten(finals), spark, "new-snapshots")
+    return landing.land(spark, new_rows, inputs.committed, root, strict=False)
 
 
 def ingest_day(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsmart import schemas
+from obsmart.session import materialize
 from obsmart.operators.merge import path_exists, read_or_empty, require_same_schema
 from obsmart.plans import ingest as payloads
 from obsmart.plans import marts, quality, raw, raw_store, staging, warehouse
@@ -73,7 +74,7 @@ def upsert_fact(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
     current = read_fact(spark, path)
     touched = current.join(days, "date_utc", "left_semi")
     kept = touched.join(batch.select(*FACT_KEY).distinct(), FACT_KEY, "left_anti")
-    merged = kept.unionByName(batch).checkpoint(eager=True)
+    merged = materialize(kept.unionByName(batch), spark, "fact-days")
     write_fact_days(merged, path)
     return read_fact(spark, path)
 
@@ -317,9 +318,10 @@ def ingest(
     newest snapshot has 24 rows per location of its feed and every hour inside
     its day; otherwise its raw stays as it was.
     """
-    finals = payloads.final_attempts(payloads.distinct_attempts(responses)).checkpoint(eager=True)
-    warehouse.write_table(payloads.quarantine(finals), f"{root}/quarantine/rejected_runs")
-    new_rows = payloads.flatten(finals)
+    finals = payloads.final_attempts(payloads.distinct_attempts(responses))
+    checked = materialize(payloads.with_payload_rule(finals), spark, "checked-runs")
+    warehouse.write_table(payloads.quarantine(checked), f"{root}/quarantine/rejected_runs")
+    new_rows = materialize(payloads.flatten(checked), spark, "new-snapshots")
     plan = landing.land(spark, new_rows, existing_landing, landing_root, strict=False)
     warehouse.write_table(plan, f"{root}/landing_report")
     after = existing_landing.unionByName(landing.read_landing(spark, landing_root))
@@ -328,7 +330,7 @@ def ingest(
     candidates = raw.raw_rows(after.join(touched, raw.FEED_DAY, "left_semi"))
     health = raw.expected_rows(candidates, after.join(touched_feeds, "feed_id", "left_semi"))
     passing = (F.col("actual_rows") == F.col("expected_rows")) & (F.col("rows_outside") == 0)
-    health = health.withColumn("passed", F.coalesce(passing, F.lit(False))).checkpoint(eager=True)
+    health = materialize(health.withColumn("passed", F.coalesce(passing, F.lit(False))), spark, "feed-day-health")
     warehouse.write_table(health.where(~F.col("passed")), f"{root}/checks/ingest_failures")
     publishable = candidates.join(health.where("passed").select(*raw.FEED_DAY), raw.FEED_DAY, "left_semi")
     raw_path = f"{root}/{warehouse.RAW}"

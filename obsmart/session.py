@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -38,3 +38,16 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one run of a job, below the shared folder."""
     return f"{shared_dir(spark)}/obsmart/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, spark: SparkSession | None = None, name: str = "stage") -> DataFrame:
+    """Write ``df`` once to a fresh folder below the shared folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, but computes ``df``
+    only once and keeps it columnar; a lost executor costs a re-read, not a
+    recomputation.
+    """
+    spark = spark or df.sparkSession
+    path = fresh_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

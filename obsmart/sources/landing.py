@@ -2,15 +2,16 @@
 
 Layout below a landing root::
 
-    partition_date=<day>/feed_id=<feed>/snapshot=<snapshot token>/part-*.parquet
+    load=<load id>/partition_date=<day>/feed_id=<feed>/snapshot=<token>/part-*.parquet
 
 The token is the snapshot's file_name with every character outside
 [A-Za-z0-9_.-] replaced by '-', so folder names never need escaping; the
 file_name itself is stored as a column.
 
-A snapshot is written once. New snapshots of a load are written together
-into a hidden folder (``_incoming``, ignored by readers) and each is then
-published with one rename, so a reader sees a snapshot whole or not at all.
+A snapshot is written once. All new snapshots of a load are written together
+into a hidden folder (``_incoming``, ignored by readers) and the load is then
+published with one rename, so a reader sees a load whole or not at all, and
+publishing costs one metadata operation however many snapshots a load has.
 An already published snapshot is never replaced: landing it again with the
 same row count reuses it, and a different row count is a conflict.
 """
@@ -55,7 +56,8 @@ def snapshot_counts(rows: DataFrame) -> DataFrame:
 def plan_landing(new_rows: DataFrame, existing_rows: DataFrame) -> DataFrame:
     """Per new snapshot: row_count, reused (same count already landed) and conflict."""
     new = snapshot_counts(new_rows)
-    old = snapshot_counts(existing_rows).withColumnRenamed("row_count", "_existing")
+    same_ids = existing_rows.join(new.select(*SNAPSHOT), SNAPSHOT, "left_semi")
+    old = snapshot_counts(same_ids).withColumnRenamed("row_count", "_existing")
     return new.join(old, SNAPSHOT, "left").select(
         *SNAPSHOT,
         "row_count",
@@ -69,28 +71,17 @@ def write_snapshots(spark: SparkSession, new_rows: DataFrame, plan: DataFrame, r
     each by rename. Returns the plan."""
     to_write = plan.where(~F.col("reused") & ~F.col("conflict")).select(*SNAPSHOT)
     rows = new_rows.join(to_write, SNAPSHOT, "left_semi")
-    incoming = f"{root}/_incoming/{uuid.uuid4().hex}"
+    load_id = uuid.uuid4().hex
+    incoming = f"{root}/_incoming/{load_id}"
     tagged = rows.select(*schemas.LANDED_COLUMNS).withColumn("snapshot", snapshot_token(F.col("file_name")))
-    tagged.write.partitionBy("partition_date", "feed_id", "snapshot").parquet(incoming)
-    for leaf in _snapshot_folders(spark, incoming):
-        publish(spark, f"{incoming}/{leaf}", f"{root}/{leaf}")
+    # One task per snapshot, so each snapshot is one file.
+    tagged.repartition("partition_date", "feed_id", "snapshot").write.partitionBy(
+        "partition_date", "feed_id", "snapshot"
+    ).parquet(incoming)
+    publish(spark, incoming, f"{root}/load={load_id}")
     return plan
 
 
-def _snapshot_folders(spark: SparkSession, folder: str) -> list[str]:
-    """Relative paths of the snapshot folders Spark wrote below ``folder``."""
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{folder}/partition_date=*/feed_id=*/snapshot=*")
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(pattern) or []
-    out = []
-    for status in found:
-        p = status.getPath()
-        name, feed, day = p.getName(), p.getParent().getName(), p.getParent().getParent().getName()
-        out.append(f"{day}/{feed}/{name}")
-    return out
-
-
 def land(spark: SparkSession, new_rows: DataFrame, existing_rows: DataFrame, root: str, strict: bool = True) -> DataFrame:
     """Land new snapshot rows next to ``existing_rows`` and report each new snapshot.
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from obsmart import schemas
+from obsmart.session import materialize
 from obsmart.operators.merge import path_exists
 from obsmart.plans import ingest
 
@@ -39,7 +40,7 @@ def landed_runs(spark: SparkSession, root: str, before_batch: int) -> DataFrame:
 
 def ingest_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
     """Process one micro-batch of attempts."""
-    attempts = ingest.distinct_attempts(batch).checkpoint(eager=True)
+    attempts = materialize(ingest.distinct_attempts(batch), spark, "attempts")
     log = attempts.select("run_id", "response_id", "attempt", "fetched_at", "status_code", F.lit(batch_id).alias("batch_id"))
     log.write.mode("overwrite").parquet(f"{root}/attempts/batch_id={batch_id}")
     history = _read(spark, f"{root}/attempts", ATTEMPT_LOG_SCHEMA, batch_id + 1)
@@ -58,8 +59,8 @@ def ingest_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int
         )
         .where(ends_run)
         .join(landed_runs(spark, root, batch_id), "run_id", "left_anti")
-        .checkpoint(eager=True)
     )
+    finals = materialize(finals, spark, "final-attempts")
     rows = ingest.flatten(finals, extra=["run_id"])
     rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{root}/landing/batch_id={batch_id}")
     rejected = ingest.quarantine(finals).withColumn("batch_id", F.lit(batch_id))
