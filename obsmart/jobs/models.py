@@ -213,3 +213,17 @@ SELECT location_id, date_utc, dominant_weather_code,
 FROM summary
 """
 
+
+
+def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The calendar dimension, 2026-02-01 to a week past 2026-12-31."""
+    return Inputs(spark, tables_dir).dim_date
+
+
+DIM_DATE_SQL = """
+SELECT CAST(d AS DATE) AS date_day, CAST(year(d) AS INTEGER) AS year, CAST(quarter(d) AS INTEGER) AS quarter,
+       CAST(month(d) AS INTEGER) AS month, strftime(d, '%B') AS month_name, CAST(day(d) AS INTEGER) AS day,
+       CAST(isodow(d) AS INTEGER) AS day_of_week, strftime(d, '%A') AS day_name,
+       CAST(week(d) AS INTEGER) AS week_of_year, isodow(d) IN (6, 7) AS is_weekend
+FROM range(DATE '2026-02-01', DATE '2027-01-07', INTERVAL 1 DAY) t(d)
+"""

@@ -41,11 +41,12 @@ def replace_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing only the
     partitions it holds and leaving every other partition untouched.
 
-    Rows are clustered by the partition columns first, so each task writes
-    few partitions and each partition gets few files.
+    Rows are rebalanced by the partition columns first, so each partition
+    gets few files while adaptive execution still splits an oversized
+    partition over several tasks.
     """
     (
-        df.repartition(*partition_cols)
+        df.hint("rebalance", *partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)

@@ -22,8 +22,6 @@ from obsmart.plans.staging import FACT_KEY
 
 FIRST_PARTITION = dt.date(2026, 2, 1)
 RECONCILE_DAYS = 8
-# Spread each fact day over this many files, so one day never lands in one task.
-FACT_FILES_PER_DAY = 4
 
 
 # ---------------------------------------------------------------- staging windows
@@ -46,11 +44,16 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_fact_days(df: DataFrame, path: str) -> None:
-    """Replace the fact days present in ``df``; each day is spread over a few files."""
-    spread = F.pmod(F.xxhash64("location_id"), F.lit(FACT_FILES_PER_DAY))
+    """Replace the fact days present in ``df``.
+
+    Rows are rebalanced by day: adaptive execution gathers each day into few
+    files, splits a day that is larger than the advisory partition size over
+    several tasks, and merges small days, so a day holding a large share of
+    the rows never lands in one task.
+    """
     (
         df.select(*schemas.FACT_COLUMNS)
-        .repartition("date_utc", spread)
+        .hint("rebalance", "date_utc")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date_utc")
@@ -267,7 +270,7 @@ def replace_partitions_whole(staged: DataFrame, fact_path: str) -> None:
     """Write a fresh fact: every day of ``staged``, and nothing else."""
     (
         staged.select(*schemas.FACT_COLUMNS)
-        .repartition("date_utc", F.pmod(F.xxhash64("location_id"), F.lit(FACT_FILES_PER_DAY)))
+        .hint("rebalance", "date_utc")
         .write.mode("overwrite")
         .partitionBy("date_utc")
         .parquet(fact_path)

@@ -74,8 +74,8 @@ def write_snapshots(spark: SparkSession, new_rows: DataFrame, plan: DataFrame, r
     load_id = uuid.uuid4().hex
     incoming = f"{root}/_incoming/{load_id}"
     tagged = rows.select(*schemas.LANDED_COLUMNS).withColumn("snapshot", snapshot_token(F.col("file_name")))
-    # One task per snapshot, so each snapshot is one file.
-    tagged.repartition("partition_date", "feed_id", "snapshot").write.partitionBy(
+    # Rebalanced by snapshot: usually one file each, a large snapshot split over tasks.
+    tagged.hint("rebalance", "partition_date", "feed_id", "snapshot").write.partitionBy(
         "partition_date", "feed_id", "snapshot"
     ).parquet(incoming)
     publish(spark, incoming, f"{root}/load={load_id}")

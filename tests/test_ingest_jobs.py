@@ -106,3 +106,44 @@ def test_ingest_day_publishes_only_passing_newest_snapshots(spark, scale):
             want.update(_norm(r) for r in chosen)
     got = Counter(_norm(tuple(r)) for r in pipeline.ingest_day(spark, tables_dir).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_rejected_runs_are_every_run_that_lands_nothing(spark, scale):
+    from payload_reference import final_attempts
+
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    path = os.path.join(tables_dir, "api_responses.parquet")
+    rules = validation(path)
+    want = {}
+    for run_id, (final, _, _) in final_attempts(path).items():
+        status = final["status_code"]
+        if status is None or status == 429 or status >= 500:
+            want[run_id] = "gave_up"
+        elif status != 200:
+            want[run_id] = "refused"
+        elif rules[run_id][1]:
+            want[run_id] = rules[run_id][1]
+    got = {r["run_id"]: r["rule"] for r in ingest.rejected_runs(spark, tables_dir).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_reject_summary_counts_final_results(spark, scale):
+    from payload_reference import final_attempts
+
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    path = os.path.join(tables_dir, "api_responses.parquet")
+    rules = validation(path)
+    want = Counter()
+    for run_id, (final, _, _) in final_attempts(path).items():
+        status = final["status_code"]
+        if status is None or status == 429 or status >= 500:
+            cat = "gave_up"
+        elif status != 200:
+            cat = "refused"
+        else:
+            cat = rules[run_id][1] or "accepted"
+        want[(final["partition_date"], cat)] += 1
+    got = {(r["partition_date"], r["category"]): r["runs"] for r in ingest.reject_summary(spark, tables_dir).collect()}
+    assert got == dict(want)

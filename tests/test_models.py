@@ -21,6 +21,7 @@ CASES = [
     ("dominant_values", models.DOMINANT_VALUES_SQL),
     ("daily_summary", models.DAILY_SUMMARY_SQL),
     ("condition_labels", models.CONDITION_LABELS_SQL),
+    ("dim_date", models.DIM_DATE_SQL),
 ]
 
 
