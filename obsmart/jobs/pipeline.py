@@ -7,6 +7,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from obsmart.jobs.ingest import NEW_ROWS_CTES
 from obsmart.jobs.inputs import CALENDAR_AS_OF, Inputs
 from obsmart.jobs.shared_sql import (
     CALENDAR_SQL,
@@ -194,3 +195,37 @@ def ingest_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs = Inputs(spark, tables_dir)
     root = fresh_dir(spark, "warehouse")
     return pipeline.ingest(spark, root, inputs.responses, inputs.committed, f"{root}/landing")
+
+
+LAND_SNAPSHOTS_SQL = NEW_ROWS_CTES + """,
+committed AS (SELECT * FROM landed_observations WHERE file_name NOT LIKE '%.tmp'),
+new_counts AS (SELECT feed_id, partition_date, file_name, count(*) AS row_count FROM new_rows GROUP BY ALL),
+old_counts AS (SELECT feed_id, partition_date, file_name, count(*) AS n FROM committed GROUP BY ALL)
+SELECT c.feed_id, c.partition_date, c.file_name, c.row_count,
+       coalesce(o.n = c.row_count, false) AS reused, coalesce(o.n <> c.row_count, false) AS conflict
+FROM new_counts c LEFT JOIN old_counts o USING (feed_id, partition_date, file_name)
+"""
+
+INGEST_DAY_SQL = NEW_ROWS_CTES + """,
+committed AS (SELECT * FROM landed_observations WHERE file_name NOT LIKE '%.tmp'),
+after AS (
+  SELECT * FROM committed
+  UNION ALL
+  SELECT * FROM new_rows n WHERE NOT EXISTS (
+    SELECT 1 FROM committed c WHERE c.feed_id = n.feed_id AND c.partition_date = n.partition_date AND c.file_name = n.file_name)
+),
+touched AS (SELECT DISTINCT feed_id, partition_date FROM new_rows),
+newest AS (SELECT a.feed_id, a.partition_date, max(a.file_name) AS file_name
+           FROM after a JOIN touched t USING (feed_id, partition_date) GROUP BY ALL),
+chosen AS (SELECT a.* FROM after a JOIN newest n USING (feed_id, partition_date, file_name)),
+feed_locations AS (SELECT feed_id, max(k) AS locations FROM (
+    SELECT feed_id, partition_date, file_name, count(DISTINCT city_id) AS k FROM after GROUP BY ALL) GROUP BY feed_id),
+passing AS (
+  SELECT c.feed_id, c.partition_date FROM chosen c JOIN feed_locations f USING (feed_id)
+  GROUP BY c.feed_id, c.partition_date, f.locations
+  HAVING count(*) = 24 * f.locations
+     AND count(*) FILTER (WHERE NOT (c.hour_ts_utc >= CAST(c.partition_date AS TIMESTAMP)
+                                AND c.hour_ts_utc < CAST(c.partition_date AS TIMESTAMP) + INTERVAL 1 DAY)) = 0
+)
+SELECT c.* FROM chosen c JOIN passing p USING (feed_id, partition_date)
+"""

@@ -147,3 +147,11 @@ def test_reject_summary_counts_final_results(spark, scale):
         want[(final["partition_date"], cat)] += 1
     got = {(r["partition_date"], r["category"]): r["runs"] for r in ingest.reject_summary(spark, tables_dir).collect()}
     assert got == dict(want)
+
+
+@pytest.mark.parametrize("name", ["validate_payloads", "reject_summary", "rejected_runs", "flatten_payloads"])
+@pytest.mark.parametrize("scale", SCALES)
+def test_payload_jobs_match_sql(spark, name, scale):
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    sql = getattr(ingest, name.upper() + "_SQL")
+    assert_same_rows(getattr(ingest, name)(spark, tables_dir), sql, tables_dir)

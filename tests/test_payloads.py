@@ -169,3 +169,19 @@ def test_landing_reuses_same_count_and_refuses_other_count(spark, finals, tmp_pa
     fewer = new_rows.where(F.hour("hour_ts_utc") > 0)
     with pytest.raises(landing.SnapshotConflict):
         landing.land(spark, fewer, landed, root)
+
+
+def test_rule_sql_agrees_on_built_bodies(spark, finals, tmp_path):
+    from compare import assert_same_rows
+
+    from obsmart.jobs import ingest as jobs
+
+    attempts = spark.createDataFrame(
+        [(i, _run(i), 1, DAY, IDS, "https://archive.example/v1", 1,
+          dt.datetime(2026, 8, 18, 6, 0, 5, 250000, tzinfo=dt.timezone.utc), 200, None, body)
+         for i, (_, (body, _, _)) in enumerate(CASES.items())],
+        schemas.API_RESPONSES,
+    )
+    attempts.coalesce(1).write.parquet(str(tmp_path / "api_responses.parquet"))
+    assert_same_rows(ingest.validate(finals), jobs.VALIDATE_PAYLOADS_SQL, str(tmp_path))
+    assert_same_rows(ingest.flatten(finals), jobs.FLATTEN_PAYLOADS_SQL, str(tmp_path))

@@ -9,7 +9,7 @@ from obsmart.jobs import pipeline
 
 NAMES = [
     "fact_upsert", "reconcile_trailing_days", "backfill_range", "backfill_resume", "full_rebuild",
-    "bootstrap_warehouse", "rebuild_equivalence",
+    "bootstrap_warehouse", "rebuild_equivalence", "land_snapshots", "ingest_day",
 ]
 
 
