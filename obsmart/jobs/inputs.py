@@ -70,3 +70,23 @@ class Inputs:
     @cached_property
     def summary(self) -> DataFrame:
         return marts.daily_summary(self.fact_rows, self.flags, self.dim_location, self.dim_date)
+
+    def register_views(self) -> list[str]:
+        """Register the input tables and the derived frames as temporary views,
+        so the warehouse can also be queried with ``spark.sql``."""
+        frames = {
+            "weather_locations": self.locations,
+            "api_responses": self.responses,
+            "landed_observations": self.landed,
+            "hourly_fact": self.fact,
+            "raw_observations": self.raw,
+            "stg_hourly_observations": self.staged,
+            "fact_rows": self.fact_rows,
+            "dim_location": self.dim_location,
+            "dim_date": self.dim_date,
+            "weather_anomalies": self.flags,
+            "daily_weather_summary": self.summary,
+        }
+        for name, df in frames.items():
+            df.createOrReplaceTempView(name)
+        return list(frames)

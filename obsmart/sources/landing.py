@@ -22,6 +22,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from obsmart import schemas
 from obsmart.operators.merge import path_exists, publish
@@ -97,3 +98,37 @@ def land(spark: SparkSession, new_rows: DataFrame, existing_rows: DataFrame, roo
         raise SnapshotConflict(f"snapshots landed again with another row count: {names}")
     write_snapshots(spark, new_rows, plan, root)
     return plan
+
+
+# Columns of a snapshot file in the dated layout (one feed, no feed_id or file_name).
+DATED_COLUMNS = [c for c in schemas.LANDED_COLUMNS if c not in ("feed_id", "file_name")]
+
+
+def read_dated_snapshots(spark: SparkSession, root: str, feed_id: int = 0) -> DataFrame:
+    """Read a landing kept as one Parquet file per snapshot:
+
+        year=YYYY/month=MM/day=DD/ingested_at=<stamp>_run=<run8>.parquet
+
+    Only names ending '.parquet' are read, so unfinished '.tmp' writes are
+    ignored; the file name becomes ``file_name`` and the folders give the day.
+    All rows get ``feed_id``. Columns are returned in landed order.
+    """
+    file_schema = T.StructType([f for f in schemas.LANDED.fields if f.name in DATED_COLUMNS])
+    read_schema = T.StructType(
+        file_schema.fields
+        + [T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType()), T.StructField("day", T.IntegerType())]
+    )
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], schemas.LANDED)
+    rows = (
+        spark.read.schema(read_schema)
+        .option("basePath", root)
+        .option("pathGlobFilter", "*.parquet")
+        .parquet(f"{root}/year=*/month=*/day=*")
+    )
+    return rows.select(
+        F.lit(feed_id).cast("bigint").alias("feed_id"),
+        F.coalesce(F.col("partition_date"), F.make_date("year", "month", "day")).alias("partition_date"),
+        F.col("_metadata.file_name").alias("file_name"),
+        *[c for c in DATED_COLUMNS if c != "partition_date"],
+    ).select(*schemas.LANDED_COLUMNS)
