@@ -16,7 +16,7 @@ from obsmart.jobs.shared_sql import (
     flag_ctes,
     with_ctes,
 )
-from obsmart.plans import marts, quality
+from obsmart.plans import marts, quality, staging
 
 # Freshness is rated against this instant.
 FRESHNESS_AS_OF = dt.datetime(2026, 8, 2, 12, 0, 0, tzinfo=dt.timezone.utc)
@@ -213,9 +213,27 @@ def suite_checks(inputs: Inputs) -> list:
 
 
 def check_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All configured checks in one job: failures per check and whether it passed."""
+    """All configured checks in one job: failures per check and whether it passed.
+
+    The checked layers (raw, staged rows, the deduplicated fact, anomalies and
+    the summary) are each computed once and kept for the checks that read
+    them; the suite is counted in one action and the layers released.
+    """
     inputs = Inputs(spark, tables_dir)
-    return quality.run_suite(spark, suite_checks(inputs))
+    raw_rows = inputs.raw.persist()
+    staged = staging.stage(raw_rows, inputs.locations).persist()
+    rows = staging.fact_rows(inputs.fact).persist()
+    flags = marts.anomalies(rows).persist()
+    summary = marts.daily_summary(rows, flags, inputs.dim_location, inputs.dim_date).persist()
+    first, last = _calendar_bounds()
+    named = quality.standard_checks(
+        inputs.locations, inputs.committed, staged, raw_rows, inputs.fact, summary, flags, first, last, rows
+    )
+    try:
+        return quality.counted_suite(spark, named)
+    finally:
+        for layer in (summary, flags, rows, staged, raw_rows):
+            layer.unpersist()
 
 
 CHECK_SUITE_PARTS = [

@@ -187,7 +187,7 @@ def condition_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.condition_labels(Inputs(spark, tables_dir).summary)
 
 
-# WMO descriptions and icon groups as SQL, for the reference queries.
+# WMO descriptions and icon groups as SQL, for the statements below.
 LABEL_SQL = """CASE WHEN {c} IS NULL THEN ''
   WHEN {c} = 0 THEN 'clear sky' WHEN {c} = 1 THEN 'mainly clear' WHEN {c} = 2 THEN 'partly cloudy'
   WHEN {c} = 3 THEN 'overcast' WHEN {c} = 45 THEN 'fog' WHEN {c} = 48 THEN 'rime fog'

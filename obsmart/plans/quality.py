@@ -141,6 +141,12 @@ def run_suite(spark: SparkSession, named_checks: list[tuple[str, str, DataFrame]
     )
 
 
+def counted_suite(spark: SparkSession, named_checks: list[tuple[str, str, DataFrame]]) -> DataFrame:
+    """``run_suite`` evaluated now; the result is a small frame of one row per check."""
+    results = run_suite(spark, named_checks)
+    return spark.createDataFrame(results.collect(), results.schema)
+
+
 def gate(results: DataFrame) -> DataFrame:
     """Raise CheckFailed when any check failed; otherwise return the collected results."""
     rows = results.collect()
@@ -161,15 +167,20 @@ def standard_checks(
     flags: DataFrame,
     first_day: dt.date,
     last_day: dt.date,
+    deduplicated_fact: DataFrame | None = None,
 ) -> list[tuple[str, str, DataFrame]]:
-    """The configured checks of every layer as (check_name, table_name, violations)."""
+    """The configured checks of every layer as (check_name, table_name, violations).
+
+    ``deduplicated_fact`` is the fact reduced to one row per key, when already built.
+    """
     from obsmart.plans.staging import fact_rows
 
+    rows = fact_rows(fact) if deduplicated_fact is None else deduplicated_fact
     return [
         ("check_not_null", "hourly_fact", fact_not_null(fact)),
         ("check_unique", "hourly_fact", fact_unique(fact)),
         ("check_relationships", "hourly_fact", fact_relationships(fact, locations, first_day, last_day)),
-        ("check_null_rates", "hourly_fact", null_rates(fact_rows(fact))),
+        ("check_null_rates", "hourly_fact", null_rates(rows)),
         ("check_range", "staged", staged_ranges(staged)),
         ("check_values", "staged", staged_codes(staged)),
         ("check_row_count", "raw", raw_row_counts(raw_rows, committed_rows)),

@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 from compare import assert_same_rows
-from payload_reference import flattened, validation
+from payload_rules import flattened, validation
 
 from obsmart.jobs import ingest
 
@@ -24,7 +24,7 @@ def test_ingest_job_matches_sql(spark, name, scale):
 
 
 @pytest.mark.parametrize("scale", SCALES)
-def test_validation_matches_reference(spark, scale):
+def test_validation_matches_python_statement(spark, scale):
     tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     want = validation(os.path.join(tables_dir, "api_responses.parquet"))
     got = {r["run_id"]: (r["valid"], r["rule"], r["entry_index"]) for r in ingest.validate_payloads(spark, tables_dir).collect()}
@@ -44,7 +44,7 @@ def _norm(row):
 
 
 @pytest.mark.parametrize("scale", SCALES)
-def test_flatten_matches_reference(spark, scale):
+def test_flatten_matches_python_statement(spark, scale):
     tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     want = Counter(_norm(r) for r in flattened(os.path.join(tables_dir, "api_responses.parquet")))
     got = Counter(_norm(tuple(r)) for r in ingest.flatten_payloads(spark, tables_dir).collect())
@@ -110,7 +110,7 @@ def test_ingest_day_publishes_only_passing_newest_snapshots(spark, scale):
 
 @pytest.mark.parametrize("scale", SCALES)
 def test_rejected_runs_are_every_run_that_lands_nothing(spark, scale):
-    from payload_reference import final_attempts
+    from payload_rules import final_attempts
 
     tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     path = os.path.join(tables_dir, "api_responses.parquet")
@@ -130,7 +130,7 @@ def test_rejected_runs_are_every_run_that_lands_nothing(spark, scale):
 
 @pytest.mark.parametrize("scale", SCALES)
 def test_reject_summary_counts_final_results(spark, scale):
-    from payload_reference import final_attempts
+    from payload_rules import final_attempts
 
     tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     path = os.path.join(tables_dir, "api_responses.parquet")

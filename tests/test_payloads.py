@@ -9,7 +9,7 @@ import datetime as dt
 import json
 
 import pytest
-from payload_reference import payload_rule
+from payload_rules import payload_rule
 from pyspark.sql import functions as F
 
 from obsmart import schemas
@@ -80,7 +80,7 @@ def finals(spark):
     return ingest.final_attempts(ingest.distinct_attempts(attempts))
 
 
-def test_rules_match_expectations_and_reference(spark, finals):
+def test_rules_match_expectations_and_python_statement(spark, finals):
     got = {r["run_id"]: (r["rule"], r["entry_index"]) for r in ingest.validate(finals).collect()}
     for i, (name, (body, rule, index)) in enumerate(CASES.items()):
         assert got[_run(i)] == (rule, index), name
