@@ -262,22 +262,35 @@ def daily_report(
     )
 
 
-def calendar_heatmap(summary: DataFrame, dim_location: DataFrame, month: dt.date, today: dt.date) -> DataFrame:
-    """Monday-first whole weeks of ``month`` for every location, with counts and classes.
+def calendar_heatmap(
+    summary: DataFrame, dim_location: DataFrame, month: dt.date | None, today: dt.date
+) -> DataFrame:
+    """Monday-first whole weeks of a month for every location, with counts and classes.
 
-    Each location row generates its own cells, so the grid is locations times
-    at most 42 days. Future and out-of-month cells carry no count.
+    ``month`` (any day of it) applies to every location; when None, each
+    location shows the month of its newest summary day, capped at today's
+    month (a location without summaries shows today's month). Each location
+    row generates its own cells, so the grid is locations times at most 42
+    days. Future and out-of-month cells carry no count.
     """
-    first = month.replace(day=1)
-    last = (first.replace(day=28) + dt.timedelta(days=4)).replace(day=1) - dt.timedelta(days=1)
-    start = first - dt.timedelta(days=first.weekday())
-    end = last + dt.timedelta(days=6 - last.weekday())
-    cells = dim_location.select(
-        "location_id",
-        F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 DAY"))).alias("cell_date"),
+    this_month = F.trunc(F.lit(today), "month")
+    if month is None:
+        newest = summary.groupBy("location_id").agg(F.trunc(F.max("date_utc"), "month").alias("_m"))
+        months = dim_location.select("location_id").join(newest, "location_id", "left").select(
+            "location_id", F.least(F.coalesce(F.col("_m"), this_month), this_month).alias("_first")
+        )
+    else:
+        months = dim_location.select("location_id", F.trunc(F.lit(month), "month").alias("_first"))
+    first, last = F.col("_first"), F.last_day(F.col("_first"))
+    # weekday() is 0 for Monday: step back to the Monday, forward to the Sunday.
+    start = F.date_sub(first, F.weekday(first))
+    end = F.date_add(last, F.lit(6) - F.weekday(last))
+    cells = months.select(
+        "location_id", "_first",
+        F.explode(F.sequence(start, end, F.expr("INTERVAL 1 DAY"))).alias("cell_date"),
     )
     counts = summary.select("location_id", F.col("date_utc").alias("cell_date"), "anomaly_count")
-    in_month = F.col("cell_date").between(first, last)
+    in_month = F.col("cell_date").between(F.col("_first"), F.last_day(F.col("_first")))
     shown = in_month & (F.col("cell_date") <= F.lit(today))
     return (
         cells.join(counts, ["location_id", "cell_date"], "left")

@@ -45,3 +45,26 @@ def test_explorer_rejects_unknown_filters(spark):
         explorer_filter(empty, variable="humidity")
     with pytest.raises(ValueError):
         explorer_filter(empty, z_sign="up")
+
+
+def test_calendar_defaults_to_each_locations_newest_month(spark):
+    from obsmart.jobs.inputs import Inputs
+    from obsmart.plans.reports import calendar_heatmap
+
+    import datetime as dt
+
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    inputs = Inputs(spark, tables_dir)
+    today = dt.date(2026, 3, 20)
+    cells = calendar_heatmap(inputs.summary, inputs.dim_location, None, today).collect()
+    newest = {r["location_id"]: r["latest_date"] for r in reports.latest_dates(spark, tables_dir).collect()}
+    by_location = {}
+    for c in cells:
+        by_location.setdefault(c["location_id"], []).append(c)
+    assert set(by_location) == set(newest)
+    for loc, rows in by_location.items():
+        months = {(c["cell_date"].year, c["cell_date"].month) for c in rows if c["in_month"]}
+        want = min(newest[loc].replace(day=1), today.replace(day=1)) if newest[loc] else today.replace(day=1)
+        assert months == {(want.year, want.month)}
+        assert rows and min(c["cell_date"] for c in rows).weekday() == 0 and max(c["cell_date"] for c in rows).weekday() == 6
+        assert all(c["anomaly_count"] is None for c in rows if c["cell_date"] > today or not c["in_month"])
