@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from obsmart.jobs.inputs import Inputs
 from obsmart.jobs.shared_sql import COMMITTED_SQL, RAW_SQL, with_ctes
-from obsmart.operators.spine import date_spine
 from obsmart.plans import raw, raw_store
 from obsmart.session import fresh_dir
 

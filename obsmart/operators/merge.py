@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -82,8 +81,3 @@ def publish(spark: SparkSession, staged_path: str, final_path: str) -> bool:
         return False
     fs.mkdirs(dst.getParent())
     return bool(fs.rename(src, dst))
-
-
-def with_columns_of(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select and cast ``df``'s columns to ``schema``'s names, order and types."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

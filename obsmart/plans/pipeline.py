@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from obsmart import schemas
 from obsmart.session import materialize
-from obsmart.operators.merge import path_exists, read_or_empty, require_same_schema
+from obsmart.operators.merge import path_exists, read_or_empty, require_same_schema, upsert_by_key
 from obsmart.plans import ingest as payloads
 from obsmart.plans import marts, quality, raw, raw_store, staging, warehouse
 from obsmart.sources import landing
@@ -74,10 +74,8 @@ def upsert_fact(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
     """
     require_same_schema(schemas.FACT, batch.schema)
     days = batch.select("date_utc").distinct()
-    current = read_fact(spark, path)
-    touched = current.join(days, "date_utc", "left_semi")
-    kept = touched.join(batch.select(*FACT_KEY).distinct(), FACT_KEY, "left_anti")
-    merged = materialize(kept.unionByName(batch), spark, "fact-days")
+    touched = read_fact(spark, path).join(days, "date_utc", "left_semi").select(*schemas.FACT_COLUMNS)
+    merged = materialize(upsert_by_key(touched, batch, FACT_KEY), spark, "fact-days")
     write_fact_days(merged, path)
     return read_fact(spark, path)
 
@@ -251,7 +249,7 @@ def full_rebuild(
     raw_rows = raw_store.read_raw(spark, raw_path)
     staged = staging.stage(raw_rows, locations)
     fact_path = f"{root}/{warehouse.FACT}"
-    replace_partitions_whole(staged, fact_path)
+    write_fresh_fact(staged, fact_path)
     fact = read_fact(spark, fact_path)
     summary = build_marts(spark, root, fact, locations, as_of)
     flags = spark.read.schema(schemas.ANOMALIES).parquet(f"{root}/{warehouse.ANOMALIES}")
@@ -266,7 +264,7 @@ def full_rebuild(
     return summary
 
 
-def replace_partitions_whole(staged: DataFrame, fact_path: str) -> None:
+def write_fresh_fact(staged: DataFrame, fact_path: str) -> None:
     """Write a fresh fact: every day of ``staged``, and nothing else."""
     (
         staged.select(*schemas.FACT_COLUMNS)

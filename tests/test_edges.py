@@ -1,7 +1,6 @@
 """Edge cases on small frames built here."""
 
 import datetime as dt
-import json
 
 import pytest
 from pyspark.sql import functions as F

@@ -4,7 +4,6 @@ Every body below is made up for the test: a small archive response for two
 locations with a few hours varied per case.
 """
 
-import copy
 import datetime as dt
 import json
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from obsmart import schemas
-from obsmart.plans import pipeline, raw_store, staging, warehouse
+from obsmart.plans import pipeline, raw_store, warehouse
 from obsmart.session import fresh_dir
 
 CITIES = [

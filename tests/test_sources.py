@@ -1,7 +1,6 @@
 """Readers: the location list file, the dated snapshot layout and SQL views."""
 
 import datetime as dt
-import os
 
 import pytest
 
