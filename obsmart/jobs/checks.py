@@ -16,7 +16,7 @@ from obsmart.jobs.shared_sql import (
     flag_ctes,
     with_ctes,
 )
-from obsmart.plans import marts, quality, staging
+from obsmart.plans import marts, quality
 
 # Freshness is rated against this instant.
 FRESHNESS_AS_OF = dt.datetime(2026, 8, 2, 12, 0, 0, tzinfo=dt.timezone.utc)
@@ -215,25 +215,25 @@ def suite_checks(inputs: Inputs) -> list:
 def check_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All configured checks in one job: failures per check and whether it passed.
 
-    The checked layers (raw, staged rows, the deduplicated fact, anomalies and
-    the summary) are each computed once and kept for the checks that read
-    them; the suite is counted in one action and the layers released.
+    The checks are tagged and unioned into a single job, in which the shared
+    layers (raw, staged rows, the deduplicated fact) are planned once and their
+    shuffles reused. Only the flagged rows, which both the summary and the
+    anomaly check read, are kept, so the seasonal window runs once; they are a
+    small table, unlike the layers that stream through.
     """
     inputs = Inputs(spark, tables_dir)
-    raw_rows = inputs.raw.persist()
-    staged = staging.stage(raw_rows, inputs.locations).persist()
-    rows = staging.fact_rows(inputs.fact).persist()
-    flags = marts.anomalies(rows).persist()
-    summary = marts.daily_summary(rows, flags, inputs.dim_location, inputs.dim_date).persist()
+    flags = inputs.flags.persist()
+    flags.count()
+    summary = marts.daily_summary(inputs.fact_rows, flags, inputs.dim_location, inputs.dim_date)
     first, last = _calendar_bounds()
     named = quality.standard_checks(
-        inputs.locations, inputs.committed, staged, raw_rows, inputs.fact, summary, flags, first, last, rows
+        inputs.locations, inputs.committed, inputs.staged, inputs.raw, inputs.fact, summary, flags, first, last,
+        inputs.fact_rows,
     )
     try:
         return quality.counted_suite(spark, named)
     finally:
-        for layer in (summary, flags, rows, staged, raw_rows):
-            layer.unpersist()
+        flags.unpersist()
 
 
 CHECK_SUITE_PARTS = [
