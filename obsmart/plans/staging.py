@@ -31,15 +31,17 @@ def stage(raw: DataFrame, locations: DataFrame) -> DataFrame:
     list (unknown ids drop), renamed, with the day and a daylight flag computed
     from the list's coordinates (never the grid-snapped ones of the response).
 
-    The list filter runs before deduplication; it is exact because city_id is
-    part of the deduplication key, and it keeps unknown ids out of the shuffle.
+    The list is joined once, before deduplication: the join is exact there
+    because city_id is part of the deduplication key (and unique in the list),
+    it keeps unknown ids out of the shuffle, and it carries the coordinates.
     """
     coords = locations.select(
         "city_id", F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon")
     )
-    newest = newest_landed(known_rows(raw, locations).select(*schemas.LANDED_COLUMNS))
+    known = raw.select(*schemas.LANDED_COLUMNS).join(coords, "city_id")
+    newest = keep_greatest(known, ["city_id", "hour_ts_utc"], LANDED_ORDER)
     ts = F.col("hour_ts_utc")
-    return newest.join(coords, "city_id").select(
+    return newest.select(
         F.col("city_id").alias("location_id"),
         ts,
         F.to_date(ts).alias("date_utc"),
