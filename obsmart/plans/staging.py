@@ -34,11 +34,15 @@ def stage(raw: DataFrame, locations: DataFrame) -> DataFrame:
     The list is joined once, before deduplication: the join is exact there
     because city_id is part of the deduplication key (and unique in the list),
     it keeps unknown ids out of the shuffle, and it carries the coordinates.
+    Only the columns staging keeps go into the shuffle: the response's
+    coordinates and source URL stay behind, and rows tied on the order columns
+    still compare on the measures first, so the rows chosen are unchanged.
     """
     coords = locations.select(
         "city_id", F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon")
     )
-    known = raw.select(*schemas.LANDED_COLUMNS).join(coords, "city_id")
+    kept = ["city_id", "hour_ts_utc", *LANDED_ORDER, *schemas.RAW_VARIABLES]
+    known = raw.select(*kept).join(coords, "city_id")
     newest = keep_greatest(known, ["city_id", "hour_ts_utc"], LANDED_ORDER)
     ts = F.col("hour_ts_utc")
     return newest.select(
