@@ -55,7 +55,8 @@ def frequent_values(rows: DataFrame, column: str) -> DataFrame:
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate({column}, {TRACKED})").alias("summary"))
     )
-    merged = summaries.agg(F.expr(f"approx_top_k_combine(summary, {TRACKED})").alias("summary"))
+    # Grouped by a constant: a task without rows must not add a summary without a type.
+    merged = summaries.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(summary, {TRACKED})").alias("summary"))
     top = F.expr(f"approx_top_k_estimate(summary, {MOST_FREQUENT})")
     return merged.select(F.explode(top).alias("found")).select(F.col("found.item").alias(column))
 
