@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from obsmart.llm.tables import read
+from obsmart.llm.tables import filter_by_ids, read
 from obsmart.session import materialize
 
 #: Counters of one summary. Any digest held by more than about one row in
@@ -102,10 +102,13 @@ def label_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
 
 def drop_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text another row with a smaller id has."""
-    dropped = label_duplicates(docs, id_column, text_column).where("NOT kept")
-    dropped = dropped.select(F.col(id_column).alias("dropped_duplicate_id"))
-    return docs.join(dropped, F.col(id_column).eqNullSafe(F.col("dropped_duplicate_id")), "left_anti")
+    """``docs`` without the rows whose text another row with a smaller id has.
+
+    Rows without an id stay, since nothing tells them apart.
+    """
+    labels = label_duplicates(docs, id_column, text_column)
+    dropped = materialize(labels.where("NOT kept").select(id_column), name="dropped")
+    return filter_by_ids(docs, dropped, id_column, keep=False)
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

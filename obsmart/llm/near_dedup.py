@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from obsmart.llm.tables import read
+from obsmart.llm.tables import filter_by_ids, read
 from obsmart.llm.text_features import lower_ascii, mix, text_bytes, word_hashes
 from obsmart.session import materialize
 
@@ -196,8 +196,8 @@ def label_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
         profiles.join(first, same_set, "left").select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id")),
         name="equal-sets",
     )
-    others = classes.where("n_shingles = 0 OR doc_id IS NULL OR doc_id != first_id").select("doc_id")
-    distinct = docs.where("doc_id IS NOT NULL").join(others, "doc_id", "left_anti")
+    others = classes.where("n_shingles = 0 OR doc_id != first_id").select("doc_id")
+    distinct = filter_by_ids(docs.where("doc_id IS NOT NULL"), others, "doc_id", keep=False)
 
     # Shingles of one document only can't link anything.
     of_shingle = Window.partitionBy("shingle")
@@ -208,10 +208,9 @@ def label_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
         .drop("holders"),
         name="first-shingles",
     )
+    compared = materialize(entries.select("doc_id").distinct(), name="compared")
     sets = materialize(
-        distinct.join(entries.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(
-            _whole_sets, "doc_id bigint, shingles array<bigint>"
-        ),
+        filter_by_ids(docs, compared, "doc_id", keep=True).mapInArrow(_whole_sets, "doc_id bigint, shingles array<bigint>"),
         name="shingle-sets",
     )
 
@@ -280,9 +279,9 @@ def _open_groups(entries: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with one document, that of the smallest id, of each component."""
-    dropped = label_near_duplicates(docs, id_column, text_column).where(F.col(id_column) != F.col("component_id"))
-    dropped = dropped.select(F.col(id_column).alias("dropped_duplicate_id"))
-    return docs.join(dropped, F.col(id_column) == F.col("dropped_duplicate_id"), "left_anti")
+    labels = label_near_duplicates(docs, id_column, text_column)
+    dropped = materialize(labels.where(F.col(id_column) != F.col("component_id")).select(id_column), name="dropped")
+    return filter_by_ids(docs, dropped, id_column, keep=False)
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,8 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Ids up to which a list of them is broadcast, some tens of megabytes.
+BROADCAST_IDS = 2_000_000
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Table ``name`` of the folder ``tables_dir``."""
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
+
+
+def filter_by_ids(rows: DataFrame, ids: DataFrame, column: str, keep: bool) -> DataFrame:
+    """``rows`` whose ``column`` is in the only column of ``ids`` (or isn't, without ``keep``).
+
+    ``ids`` must be cheap to read twice: they are counted first and broadcast if
+    few, so that wide rows needn't be shuffled.
+    """
+    ids = ids.toDF("listed_id")
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return rows.join(ids, F.col(column) == F.col("listed_id"), "left_semi" if keep else "left_anti")
