@@ -133,7 +133,7 @@ def in_training_order(sequences: DataFrame, key: int) -> DataFrame:
     count = numbered.count()
     starts = tasks.select("task", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
     return (
-        numbered.join(starts, "task")
+        numbered.join(F.broadcast(starts), "task")  # a row per task, next to the wide sequences
         .withColumn("sequence", F.col("start") + F.col("place"))
         .withColumn("slot", slot_of(F.col("sequence"), count, key))
         .drop("task", "place", "start")
