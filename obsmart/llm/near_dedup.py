@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from obsmart.llm.tables import filter_by_ids, read
-from obsmart.llm.text_features import lower_ascii, mix, text_bytes, word_hashes
+from obsmart.llm.text_features import in_slices, lower_ascii, mix, text_bytes, word_hashes
 from obsmart.session import materialize
 
 SHINGLE = 5
@@ -57,13 +57,10 @@ def _profiles(bits: int):
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(1 << bits, np.int64)
-        for batch in batches:
+        for batch in in_slices(batches):
             sets = [shingle_set(data) for data in text_bytes(batch["text"])]
-            for one in sets:
-                table += np.bincount(one >> np.uint64(64 - bits), minlength=1 << bits) if len(one) > 1 << bits else 0
-            small = [one for one in sets if len(one) <= 1 << bits]
-            if small:
-                table += np.bincount((np.concatenate(small) >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+            every = np.concatenate([np.empty(0, np.uint64), *sets]) >> np.uint64(64 - bits)
+            table += np.bincount(every.astype(np.int64), minlength=1 << bits)
             yield pa.record_batch({
                 "doc_id": batch["doc_id"],
                 "n_shingles": pa.array([len(one) for one in sets], pa.int64()),
@@ -91,28 +88,25 @@ def _first_shingles(frequencies):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = frequencies.value
         shift = np.uint64(64 - int(len(table)).bit_length() + 1)
-        for batch in batches:
+        for batch in in_slices(batches):
             firsts, sizes = [], []
             for data in text_bytes(batch["text"]):
                 one = shingle_set(data)
                 keep = len(one) - (PERCENT * len(one) + 99) // 100 + 1 if len(one) else 0
                 firsts.append(one[np.argsort(table[one >> shift], kind="stable")[:keep]])
                 sizes.append(len(one))
-            counts = [len(x) for x in firsts]
-            ids = batch["doc_id"].to_numpy(zero_copy_only=False)
-            for start in range(0, len(ids), 256):
-                part = slice(start, start + 256)
-                yield pa.record_batch({
-                    "shingle": pa.array(np.concatenate([np.empty(0, np.uint64), *firsts[part]]).view(np.int64)),
-                    "doc_id": pa.array(np.repeat(ids[part], counts[part]).astype(np.int64)),
-                    "n": pa.array(np.repeat(np.array(sizes[part], np.int32), counts[part])),
-                })
+            counts = [len(one) for one in firsts]
+            yield pa.record_batch({
+                "shingle": pa.array(np.concatenate([np.empty(0, np.uint64), *firsts]).view(np.int64)),
+                "doc_id": pa.array(np.repeat(batch["doc_id"].to_numpy(zero_copy_only=False), counts).astype(np.int64)),
+                "n": pa.array(np.repeat(np.array(sizes, np.int32), counts)),
+            })
 
     return run
 
 
 def _whole_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         sets = [shingle_set(data).view(np.int64) for data in text_bytes(batch["text"])]
         ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
         values = np.concatenate([np.empty(0, np.int64), *sets])

@@ -6,7 +6,7 @@ a few numpy operations. A bucket number depends on the n-gram alone.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,13 @@ MULTIPLIER = np.uint32(0x9E3779B1)
 WORD_BASE = 0x100000001B3
 
 
+def in_slices(batches: Iterable[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, so that what is derived from one stays small."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def text_bytes(texts: pa.Array) -> list[np.ndarray]:
     """The UTF-8 bytes of each text; null is empty."""
     return [np.frombuffer(text.as_buffer() or b"", np.uint8) for text in texts]
