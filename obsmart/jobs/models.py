@@ -227,3 +227,17 @@ SELECT CAST(d AS DATE) AS date_day, CAST(year(d) AS INTEGER) AS year, CAST(quart
        CAST(week(d) AS INTEGER) AS week_of_year, isodow(d) IN (6, 7) AS is_weekend
 FROM range(DATE '2026-02-01', DATE '2027-01-07', INTERVAL 1 DAY) t(d)
 """
+
+
+def weekend_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each location's weekdays and weekends compared, month by month."""
+    inputs = Inputs(spark, tables_dir)
+    return marts.weekend_summary(inputs.summary, inputs.dim_date)
+
+
+WEEKEND_SUMMARY_SQL = with_ctes(*SUMMARY_CTES) + """
+SELECT location_id, CAST(year(date_utc) AS INTEGER) AS year, CAST(month(date_utc) AS INTEGER) AS month,
+       isodow(date_utc) IN (6, 7) AS is_weekend, count(*) AS days, avg(temp_c_avg) AS temp_c_avg,
+       sum(precipitation_mm_sum) AS precipitation_mm_sum, CAST(sum(anomaly_count) AS BIGINT) AS anomaly_count
+FROM summary GROUP BY ALL
+"""

@@ -166,3 +166,21 @@ def condition_labels(summary: DataFrame) -> DataFrame:
         weather_label(code).alias("condition_label"),
         condition_group(code).alias("condition_group"),
     )
+
+
+def weekend_summary(summary: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Weekdays against weekends, per location and month of the daily summary.
+
+    Every day counts once in ``temp_c_avg``, however many hours it has.
+    """
+    calendar = dim_date.select("date_day", "year", "month", "is_weekend")
+    return (
+        summary.join(calendar, F.col("date_utc") == F.col("date_day"))
+        .groupBy("location_id", "year", "month", "is_weekend")
+        .agg(
+            F.count("*").alias("days"),
+            F.avg("temp_c_avg").alias("temp_c_avg"),
+            F.sum("precipitation_mm_sum").alias("precipitation_mm_sum"),
+            F.sum("anomaly_count").alias("anomaly_count"),
+        )
+    )

@@ -22,6 +22,7 @@ CASES = [
     ("daily_summary", models.DAILY_SUMMARY_SQL),
     ("condition_labels", models.CONDITION_LABELS_SQL),
     ("dim_date", models.DIM_DATE_SQL),
+    ("weekend_summary", models.WEEKEND_SUMMARY_SQL),
 ]
 
 

@@ -1,11 +1,12 @@
-"""End to end: twenty synthetic days for eight cities with one planted outlier.
+"""End to end: a landing of several weeks through the whole warehouse.
 
-All values are made up for the test from a closed formula, so the expected
-baseline of the outlier can be computed by hand.
+Places and readings are made up for the test: seeded random walks around each
+place's level, with one reading replaced by an impossible cold spell.
 """
 
 import datetime as dt
-import math
+import random
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,113 +15,109 @@ from obsmart import schemas
 from obsmart.plans import pipeline, raw_store, warehouse
 from obsmart.session import fresh_dir
 
-CITIES = [
-    ("new-york", "New York", "United States", 40.7128, -74.006, "America/New_York"),
-    ("london", "London", "United Kingdom", 51.5072, -0.1276, "Europe/London"),
-    ("tokyo", "Tokyo", "Japan", 35.6762, 139.6503, "Asia/Tokyo"),
-    ("sydney", "Sydney", "Australia", -33.8688, 151.2093, "Australia/Sydney"),
-    ("sao-paulo", "São Paulo", "Brazil", -23.5505, -46.6333, "America/Sao_Paulo"),
-    ("cairo", "Cairo", "Egypt", 30.0444, 31.2357, "Africa/Cairo"),
-    ("mumbai", "Mumbai", "India", 19.076, 72.8777, "Asia/Kolkata"),
-    ("reykjavik", "Reykjavík", "Iceland", 64.1466, -21.9426, "Atlantic/Reykjavik"),
+#: id, zone, latitude, longitude, usual temperature
+PLACES = [
+    ("ostvik", "Europe/Oslo", 61.25, 9.5, 6.0),
+    ("puerto-nandu", "America/Argentina/Buenos_Aires", -38.125, -61.75, 14.0),
+    ("kalapur", "Asia/Kolkata", 17.5, 76.25, 31.0),
 ]
-FIRST = dt.date(2026, 7, 1)
-DAYS = 20
-SPIKE = ("reykjavik", dt.datetime(2026, 7, 20, 14, 0), 55.0)
-
-
-def temperature(i, h, d):
-    return round(8 + 3 * i + 6 * math.sin(2 * math.pi * (h - 6) / 24) + 0.3 * ((d + h + i) % 7), 1)
-
-
-def landed_rows():
-    rows = []
-    for k in range(DAYS):
-        day = FIRST + dt.timedelta(days=k)
-        d = day.toordinal()
-        run = f"{k:08x}"
-        ingested = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(6, 0, 5), tzinfo=dt.timezone.utc)
-        name = f"ingested_at={ingested.strftime('%Y-%m-%dT%H-%M-%SZ')}_run={run}.parquet"
-        for i, (city, *_rest) in enumerate(CITIES):
-            for h in range(24):
-                ts = dt.datetime.combine(day, dt.time(h))
-                t = SPIKE[2] if (city, ts) == SPIKE[:2] else temperature(i, h, d)
-                rows.append((
-                    1, day, name, city, ts, t, 40.0 + 10 * (h % 5), t - 1.2, 0.4 if (d + h) % 5 == 0 else 0.0,
-                    h % 4, 1010.0 + h % 3, 1006.0 + h % 3, float((4 * h + i) % 101), 10.0 + 2 * (h % 6),
-                    float((15 * h + 30 * i) % 360), CITIES[i][3], CITIES[i][4], ingested, "https://archive.example/v1",
-                ))
-    return rows
+FIRST, DAYS = dt.date(2026, 4, 3), 24
+COLD = ("kalapur", dt.datetime(2026, 4, 25, 5), -18.0)
+
+
+def readings():
+    """The temperature of every place and hour."""
+    rng = random.Random(2404)
+    found = {}
+    for place, _, _, _, usual in PLACES:
+        drift = 0.0
+        for hour in range(24 * DAYS):
+            drift = 0.9 * drift + rng.uniform(-0.5, 0.5)
+            found[place, dt.datetime.combine(FIRST, dt.time()) + dt.timedelta(hours=hour)] = round(usual + drift, 2)
+    return found
+
+
+READINGS = readings()
+
+
+def snapshot(place, hour, temperature, loaded, run):
+    _, zone, latitude, longitude, _ = place
+    name = f"ingested_at={loaded:%Y-%m-%dT%H-%M-%SZ}_run={run}.parquet"
+    return {
+        "feed_id": 4, "partition_date": hour.date(), "file_name": name, "city_id": place[0], "hour_ts_utc": hour,
+        "temperature_2m": temperature, "relative_humidity_2m": 61.0, "apparent_temperature": temperature,
+        "precipitation": 0.0, "weather_code": 2, "pressure_msl": 1003.0 + hour.hour / 8,
+        "surface_pressure": 990.0 + hour.hour / 8, "cloud_cover": 35.0, "wind_speed_10m": 9.0 + hour.hour / 4,
+        "wind_direction_10m": 270.0, "latitude": latitude, "longitude": longitude, "ingested_at_utc": loaded,
+        "source_url": "https://archive.invalid/",
+    }
+
+
+def landed(spark, rows):
+    names = [f.name for f in schemas.LANDED.fields]
+    return spark.createDataFrame([tuple(row[n] for n in names) for row in rows], schemas.LANDED)
+
+
+def loaded_after(day, days):
+    return dt.datetime.combine(day + dt.timedelta(days=days), dt.time(2, 30), tzinfo=dt.timezone.utc)
 
 
 @pytest.fixture(scope="module")
 def built(spark):
-    landed = spark.createDataFrame(landed_rows(), schemas.LANDED)
+    places = {place[0]: place for place in PLACES}
+    rows = [
+        snapshot(places[name], hour, COLD[2] if (name, hour) == COLD[:2] else value, loaded_after(hour.date(), 1), "5f00c1d2")
+        for (name, hour), value in READINGS.items()
+    ]
+    landing = landed(spark, rows)
     locations = spark.createDataFrame(
-        [(c, n, co, la, lo, tz, None, p) for p, (c, n, co, la, lo, tz) in enumerate(CITIES)], schemas.LOCATIONS
+        [(name, name.title(), "Nowhere", lat, lon, zone, None, i) for i, (name, zone, lat, lon, _) in enumerate(PLACES)],
+        schemas.LOCATIONS,
     )
     root = fresh_dir(spark, "scenario")
-    summary = pipeline.full_rebuild(spark, root, landed, locations, dt.date(2026, 7, 31), gate=False)
-    return spark, root, landed, locations, summary
-
-
-def test_every_summary_row_is_complete(built):
-    _, _, _, _, summary = built
-    rows = summary.collect()
-    assert len(rows) == 8 * DAYS
-    assert all(r["hours_observed"] == 24 for r in rows)
-
-
-def test_the_planted_outlier_is_flagged_with_its_baseline(built):
-    spark, root, *_ = built
-    flags = spark.read.parquet(f"{root}/{warehouse.ANOMALIES}")
-    spike = flags.where((F.col("location_id") == "reykjavik") & (F.col("hour_ts_utc") == SPIKE[1])).collect()
-    assert len(spike) == 1
-    r = spike[0]
-    window = [temperature(7, 14, (FIRST + dt.timedelta(days=k)).toordinal()) for k in range(19)]
-    mean = sum(window) / 19
-    std = (sum((w - mean) ** 2 for w in window) / 18) ** 0.5
-    assert r["comparable_obs_count"] == 19
-    assert r["baseline_mean"] == pytest.approx(mean) and r["baseline_mean"] == pytest.approx(35.147368, abs=1e-6)
-    assert r["baseline_std"] == pytest.approx(std) and r["baseline_std"] == pytest.approx(0.626603, abs=1e-6)
-    assert r["z_score"] == pytest.approx(31.68294, abs=1e-5)
-
-
-def test_the_suite_passes_on_clean_data(built):
-    spark, root, *_ = built
-    results = {r["check_name"]: r["failures"] for r in spark.read.parquet(f"{root}/checks/results").collect()}
-    assert results == {name: 0 for name in results} and len(results) == 11
-
-
-def test_reloading_a_day_changes_nothing(built):
-    spark, root, landed, locations, _ = built
-    fact_path = f"{root}/{warehouse.FACT}"
-    before = pipeline.read_fact(spark, fact_path).cache()
+    summary = pipeline.full_rebuild(spark, root, landing, locations, dt.date(2026, 4, 30), gate=True)
+    return root, landing, locations, summary
+
+
+def test_each_place_has_a_full_summary_of_each_day(built):
+    rows = built[3].collect()
+    assert len(rows) == len(PLACES) * DAYS
+    assert {r["hours_observed"] for r in rows} == {24}
+
+
+def test_the_cold_spell_is_flagged_against_the_days_before(spark, built):
+    flags = spark.read.parquet(f"{built[0]}/{warehouse.ANOMALIES}").where(F.col("hour_ts_utc") == F.lit(COLD[1]))
+    (flag,) = flags.where((F.col("location_id") == COLD[0]) & (F.col("variable") == "temperature_c")).collect()
+    before = [v for (name, hour), v in READINGS.items() if name == COLD[0] and hour.hour == COLD[1].hour and hour < COLD[1]]
+    mean, deviation = statistics.mean(before), statistics.stdev(before)
+    assert flag["comparable_obs_count"] == len(before)
+    assert flag["baseline_mean"] == pytest.approx(mean)
+    assert flag["baseline_std"] == pytest.approx(deviation)
+    assert flag["z_score"] == pytest.approx((COLD[2] - mean) / deviation)
+
+
+def test_loading_a_day_again_changes_nothing(spark, built):
+    root, landing, locations, _ = built
+    path, day = f"{root}/{warehouse.FACT}", FIRST + dt.timedelta(days=9)
+    before = pipeline.read_fact(spark, path).cache()
     before.count()
-    sixth = FIRST + dt.timedelta(days=5)
-    raw_store.replace_day(landed, f"{root}/{warehouse.RAW}", sixth)
-    raw_rows = raw_store.read_raw(spark, f"{root}/{warehouse.RAW}")
-    pipeline.upsert_fact(spark, fact_path, pipeline.stage_window(raw_rows, locations, sixth, sixth))
-    after = pipeline.read_fact(spark, fact_path)
-    report = pipeline.rebuild_equivalence(before, after).collect()
+    raw_store.replace_day(landing, f"{root}/{warehouse.RAW}", day)
+    again = pipeline.stage_window(raw_store.read_raw(spark, f"{root}/{warehouse.RAW}"), locations, day, day)
+    pipeline.upsert_fact(spark, path, again)
+    report = pipeline.rebuild_equivalence(before, pipeline.read_fact(spark, path)).collect()
     assert len(report) == DAYS and all(r["equivalent"] for r in report)
 
 
-def test_a_revision_reaches_the_fact(built):
-    spark, root, landed, locations, _ = built
-    day = FIRST + dt.timedelta(days=2)
-    later = dt.datetime.combine(day + dt.timedelta(days=3), dt.time(6, 0, 5), tzinfo=dt.timezone.utc)
-    revised = (
-        landed.where(F.col("partition_date") == F.lit(day))
-        .withColumn("file_name", F.lit(f"ingested_at={later.strftime('%Y-%m-%dT%H-%M-%SZ')}_run=ffffffff.parquet"))
-        .withColumn("ingested_at_utc", F.lit(later))
-        .withColumn("temperature_2m", F.when((F.col("city_id") == "london") & (F.hour("hour_ts_utc") == 9), 19.4)
-                    .otherwise(F.col("temperature_2m")))
-    )
-    landing = landed.unionByName(revised)
-    raw_store.replace_day(landing, f"{root}/{warehouse.RAW}", day)
-    raw_rows = raw_store.read_raw(spark, f"{root}/{warehouse.RAW}")
-    fact = pipeline.upsert_fact(spark, f"{root}/{warehouse.FACT}", pipeline.stage_window(raw_rows, locations, day, day))
-    hit = fact.where((F.col("location_id") == "london") & (F.col("hour_ts_utc") == dt.datetime.combine(day, dt.time(9)))).collect()
-    assert [r["temperature_c"] for r in hit] == [19.4]
-    assert fact.count() == 8 * 24 * DAYS
+def test_a_newer_snapshot_replaces_its_day(spark, built):
+    root, landing, locations, _ = built
+    day = FIRST + dt.timedelta(days=15)
+    hours = [dt.datetime.combine(day, dt.time(h)) for h in range(24)]
+    newer = landed(spark, [
+        snapshot(place, hour, READINGS[place[0], hour] + 0.5, loaded_after(day, 4), "c0ffee00") for place in PLACES for hour in hours
+    ])
+    raw_store.replace_day(landing.unionByName(newer), f"{root}/{warehouse.RAW}", day)
+    staged = pipeline.stage_window(raw_store.read_raw(spark, f"{root}/{warehouse.RAW}"), locations, day, day)
+    fact = pipeline.upsert_fact(spark, f"{root}/{warehouse.FACT}", staged)
+    found = {(r["location_id"], r["hour_ts_utc"]): r["temperature_c"] for r in fact.where(F.col("date_utc") == F.lit(day)).collect()}
+    assert found == {(place[0], hour): READINGS[place[0], hour] + 0.5 for place in PLACES for hour in hours}
+    assert fact.count() == len(READINGS)
