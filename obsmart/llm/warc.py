@@ -29,6 +29,20 @@ LEAST_SHARED = 100
 #: Jumps between two written states of the chain.
 JUMPS = 4
 
+#: What the archives of ``pages`` hold, stated over the table itself.
+ARCHIVED_PAGES_SQL = f"""
+WITH payloads AS (
+  SELECT page_id, octet_length(encode(coalesce(html, ''))) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest
+  FROM pages
+), firsts AS (
+  SELECT *, min(page_id) OVER (PARTITION BY payload_digest) AS first_id FROM payloads
+)
+SELECT page_id, payload_bytes, payload_digest,
+       CASE WHEN payload_bytes >= {LEAST_SHARED} AND page_id <> first_id THEN 'revisit' ELSE 'response' END AS record_type,
+       CASE WHEN payload_bytes >= {LEAST_SHARED} AND page_id <> first_id THEN first_id END AS refers_to
+FROM firsts
+"""
+
 FIELDS = "record_type string, page_id bigint, payload_bytes bigint, payload_digest string, refers_to bigint"
 
 
