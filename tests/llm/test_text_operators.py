@@ -197,6 +197,17 @@ def test_archives_reject_magic_inside_payloads(spark, tmp_path):
     assert sorted(map(tuple, warc.read_archives(spark, path).select(columns).collect())) == expected
 
 
+def test_archived_pages_match_sql(spark, tmp_path):
+    page = "<p>made up for the test é</p>" * 9
+    rows = [(7, "u", page), (3, None, page), (9, "u", "short"), (4, "", "short"), (5, "x y", None), (6, "u", page + "!")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    database = duckdb.connect()
+    database.register("pages", pages.toArrow())
+    expected = sorted(database.sql(warc.ARCHIVED_PAGES_SQL).fetchall())
+    assert sorted(map(tuple, warc.archived_pages(spark, str(tmp_path)).collect())) == expected
+
+
 def test_training_order_is_a_permutation_and_resumes(spark, docs, tmp_path):
     for count in (1, 2, 3, 5, 1000, 4097):
         assert sorted(training_order.permuted(np.arange(count), count, 7)) == list(range(count))
