@@ -119,7 +119,8 @@ FROM raw GROUP BY feed_id, partition_date
 
 def ingest_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows landed, rows derived and nulls per variable of every derived feed-day."""
-    return raw.ingest_profile(Inputs(spark, tables_dir).raw)
+    inputs = Inputs(spark, tables_dir)
+    return raw.ingest_profile(inputs.raw, inputs.committed)
 
 
 INGEST_PROFILE_SQL = with_ctes(COMMITTED_SQL, RAW_SQL) + """

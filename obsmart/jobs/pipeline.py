@@ -3,6 +3,7 @@ shared folder and returns the table it produced, read back."""
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,11 @@ UPSERT_TO = dt.date(2026, 5, 15)
 RECONCILE_AS_OF = dt.datetime(2026, 7, 20, 6, 30, 0, tzinfo=dt.timezone.utc)
 BACKFILL_FROM = dt.date(2026, 3, 1)
 BACKFILL_TO = dt.date(2026, 3, 10)
-BACKFILL_STOP_AFTER = 3
+BACKFILL_STOPS_AFTER = dt.date(2026, 3, 3)
+
+
+class Stopped(Exception):
+    """Ends a backfill early."""
 
 
 def _fact_with_existing(spark: SparkSession, inputs: Inputs) -> tuple[str, str]:
@@ -92,7 +97,13 @@ def backfill_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs = Inputs(spark, tables_dir)
     root = fresh_dir(spark, "warehouse")
     args = (spark, root, inputs.committed, inputs.locations, BACKFILL_FROM, BACKFILL_TO)
-    pipeline.backfill(*args, max_days=BACKFILL_STOP_AFTER, marts_as_of=CALENDAR_AS_OF)
+
+    def stop(day: dt.date) -> None:
+        if day == BACKFILL_STOPS_AFTER:
+            raise Stopped(day)
+
+    with contextlib.suppress(Stopped):
+        pipeline.backfill(*args, after_day=stop, marts_as_of=CALENDAR_AS_OF)
     return pipeline.backfill(*args, marts_as_of=CALENDAR_AS_OF)
 
 
@@ -124,10 +135,10 @@ BACKFILL_RESUME_SQL = BACKFILL_RANGE_SQL
 
 def full_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild raw, a fresh fact, anomalies and the daily summary from the
-    snapshots alone; the check suite's results are written beside them."""
+    snapshots alone, and publish them if the check suite passes; returns the summary."""
     inputs = Inputs(spark, tables_dir)
     root = fresh_dir(spark, "warehouse")
-    return pipeline.full_rebuild(spark, root, inputs.committed, inputs.locations, CALENDAR_AS_OF, gate=False)
+    return pipeline.full_rebuild(spark, root, inputs.committed, inputs.locations, CALENDAR_AS_OF)
 
 
 FULL_REBUILD_SQL = with_ctes(
@@ -183,10 +194,10 @@ def land_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every accepted run as a snapshot next to the committed ones;
     one report row per new snapshot."""
     inputs = Inputs(spark, tables_dir)
-    finals = ingest.final_attempts(ingest.distinct_attempts(inputs.responses))
+    finals = ingest.final_attempts(inputs.responses)
     root = fresh_dir(spark, "landing")
     new_rows = materialize(ingest.flatten(finals), spark, "new-snapshots")
-    return landing.land(spark, new_rows, inputs.committed, root, strict=False)
+    return landing.land(spark, new_rows, inputs.committed, root)
 
 
 def ingest_day(spark: SparkSession, tables_dir: str) -> DataFrame:

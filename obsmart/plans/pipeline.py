@@ -7,7 +7,9 @@ idempotent: running it again with the same inputs leaves the same tables.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+import logging
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ from obsmart.plans import marts, quality, raw, raw_store, staging, warehouse
 from obsmart.sources import landing
 from obsmart.plans.staging import FACT_KEY
 
+log = logging.getLogger(__name__)
+
 FIRST_PARTITION = dt.date(2026, 2, 1)
 RECONCILE_DAYS = 8
 
@@ -73,6 +77,7 @@ def upsert_fact(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
     before they overwrite those days, since they are computed from them.
     """
     require_same_schema(schemas.FACT, batch.schema)
+    batch = materialize(batch, spark, "fact-batch")
     days = batch.select("date_utc").distinct()
     touched = read_fact(spark, path).join(days, "date_utc", "left_semi").select(*schemas.FACT_COLUMNS)
     merged = materialize(upsert_by_key(touched, batch, FACT_KEY), spark, "fact-days")
@@ -149,20 +154,22 @@ def backfill_days(first: dt.date, last: dt.date, earliest: dt.date = FIRST_PARTI
 
 def day_health(committed_rows: DataFrame, days: Sequence[dt.date]) -> DataFrame:
     """Per day: whether every feed's newest snapshot is complete and inside the
-    day, and the rows of the day's newest snapshots. A day without a committed
+    day, the rows of the day's newest snapshots and a digest of their names. A day without a committed
     snapshot is unhealthy with 0 rows."""
     spark = committed_rows.sparkSession
     of_days = committed_rows.where(F.col("partition_date").isin(list(days)))
     health = raw.expected_rows(raw.raw_rows(of_days), committed_rows)
     good = (F.col("actual_rows") == F.col("expected_rows")) & (F.col("rows_outside") == 0)
     per_day = health.groupBy("partition_date").agg(
-        F.sum("actual_rows").alias("row_count"), F.bool_and(F.coalesce(good, F.lit(False))).alias("healthy")
+        F.sum("actual_rows").alias("row_count"), F.bool_and(F.coalesce(good, F.lit(False))).alias("healthy"),
+        F.sum(F.xxhash64("feed_id", "file_name").cast("decimal(38,0)")).cast("string").alias("snapshots"),
     )
     wanted = spark.createDataFrame([(d,) for d in days], "partition_date date")
     return wanted.join(per_day, "partition_date", "left").select(
         "partition_date",
         F.coalesce("healthy", F.lit(False)).alias("healthy"),
         F.coalesce("row_count", F.lit(0).cast("bigint")).alias("row_count"),
+        "snapshots",
     )
 
 
@@ -192,35 +199,36 @@ def backfill(
     locations: DataFrame,
     first: dt.date,
     last: dt.date,
-    max_days: int | None = None,
+    after_day: Callable[[dt.date], None] | None = None,
     marts_as_of: dt.date | None = None,
 ) -> DataFrame:
     """Backfill ``[first, last]`` from the landing, in day order, stopping at the
     first failing day.
 
-    Each finished day is recorded in a progress table after its raw feed-days
-    are published, so a stopped run restarts where it left off and never
-    derives a finished day again. ``max_days`` bounds how many days this run
-    derives (a run may also simply be stopped). When every day has passed, the
-    fact and marts are built once. Returns the per-day status.
+    Each finished day is recorded with its snapshots in a progress table after its
+    raw partition is published, so a stopped run restarts where it left off. A
+    finished day is derived again only when newer snapshots have revised it.
+    ``after_day`` is called with each day just recorded; what it raises stops the
+    run. When every day has passed, the fact and marts are built once. Returns the
+    per-day status.
     """
     days = backfill_days(first, last)
-    status = backfill_status(day_health(committed_rows, days)).cache()
+    health = materialize(day_health(committed_rows, days), spark, "day-health")
+    status = backfill_status(health)
+    snapshots = {r["partition_date"]: r["snapshots"] for r in health.collect()}
     progress = progress_path(root, first, last)
-    done = set()
-    if path_exists(spark, progress):
-        done = {r[0] for r in spark.read.schema("partition_date date, status string").parquet(progress).collect()}
+    recorded = "partition_date date, snapshots string"
+    done = {tuple(r) for r in read_or_empty(spark, progress, recorded).collect()}
     ok_days = [r[0] for r in status.where("status = 'ok'").orderBy("partition_date").collect()]
-    pending = [d for d in ok_days if d not in done]
-    if max_days is not None:
-        pending = pending[:max_days]
     raw_path = f"{root}/{warehouse.RAW}"
-    for day in pending:
+    for day in ok_days:
+        if (day, snapshots[day]) in done:
+            continue
         raw_store.replace_day(committed_rows, raw_path, day)
-        spark.createDataFrame([(day, "ok")], "partition_date date, status string").write.mode("append").parquet(progress)
-        done.add(day)
-    finished = all(d in done for d in ok_days) and status.where("status <> 'ok'").isEmpty()
-    if finished:
+        spark.createDataFrame([(day, snapshots[day])], recorded).write.mode("append").parquet(progress)
+        if after_day:
+            after_day(day)
+    if len(ok_days) == len(days):
         raw_rows = raw_store.read_raw(spark, raw_path).where(F.col("partition_date").isin(days))
         batch = staging.stage(raw_rows, locations)
         fact = upsert_fact(spark, f"{root}/{warehouse.FACT}", batch)
@@ -236,14 +244,15 @@ def full_rebuild(
     committed_rows: DataFrame,
     locations: DataFrame,
     as_of: dt.date,
-    gate: bool = True,
 ) -> DataFrame:
     """Rebuild every table from the landing alone: raw, a fresh fact from the
     staged rows, anomalies and the daily summary, then run the check suite.
 
-    With ``gate``, any failed check raises CheckFailed after the results are
-    written to ``checks/results``. Returns the summary as written.
+    The tables are built as candidates in a folder of their own. They replace the
+    published ones below ``root`` only if every check passes; the results are
+    written to ``checks/results`` in any case. Returns the candidate summary.
     """
+    published, root = root, f"{root}/_candidates/{uuid.uuid4().hex}"
     raw_path = f"{root}/{warehouse.RAW}"
     raw_store.derive_days(committed_rows, raw_path)
     raw_rows = raw_store.read_raw(spark, raw_path)
@@ -254,13 +263,18 @@ def full_rebuild(
     summary = build_marts(spark, root, fact, locations, as_of)
     flags = spark.read.schema(schemas.ANOMALIES).parquet(f"{root}/{warehouse.ANOMALIES}")
     checks = quality.standard_checks(
-        locations, committed_rows, staged, raw_rows, fact, summary, flags,
+        locations, committed_rows, fact, raw_rows, fact, summary, flags,
         FIRST_PARTITION, marts.calendar_end(as_of) - dt.timedelta(days=1),
     )
     results = quality.run_suite(spark, checks)
-    warehouse.write_table(results, f"{root}/checks/results")
-    if gate:
-        quality.gate(spark.read.parquet(f"{root}/checks/results"))
+    results_path = f"{published}/checks/results"
+    warehouse.write_table(results, results_path)
+    try:
+        quality.gate(spark.read.parquet(results_path))
+    except quality.CheckFailed as failed:
+        log.warning("candidates in %s are not published: %s", root, failed)
+    else:
+        warehouse.publish_tables(spark, root, published)
     return summary
 
 
@@ -281,7 +295,7 @@ def bootstrap(spark: SparkSession, root: str, locations: DataFrame, as_of: dt.da
     """Make an empty warehouse queryable: empty raw and fact tables with their
     fixed schemas (kept when present) and freshly built dimensions. Safe to
     repeat. Returns (table_name, row_count) per table."""
-    for rel, schema, parts in ((warehouse.RAW, schemas.LANDED, ["partition_date", "feed_id"]), (warehouse.FACT, schemas.FACT, ["date_utc"])):
+    for rel, schema, parts in ((warehouse.RAW, schemas.LANDED, ["partition_date"]), (warehouse.FACT, schemas.FACT, ["date_utc"])):
         path = f"{root}/{rel}"
         if not path_exists(spark, path):
             spark.createDataFrame([], schema).write.partitionBy(*parts).parquet(path)
@@ -314,12 +328,12 @@ def ingest(
     profile them and record the failed checks. Returns the published raw rows
     of the touched feed-days.
 
-    ``existing_landing`` holds the committed snapshots already landed; new
-    snapshots go below ``landing_root``. A feed-day is published only when its
+    ``existing_landing`` holds the committed snapshots landed elsewhere; new
+    snapshots go below ``landing_root``, and those already there are reused. A feed-day is published only when its
     newest snapshot has 24 rows per location of its feed and every hour inside
     its day; otherwise its raw stays as it was.
     """
-    finals = payloads.final_attempts(payloads.distinct_attempts(responses))
+    finals = payloads.final_attempts(responses)
     checked = materialize(payloads.with_payload_rule(finals), spark, "checked-runs")
     warehouse.write_table(payloads.quarantine(checked), f"{root}/quarantine/rejected_runs")
     new_rows = materialize(payloads.flatten(checked), spark, "new-snapshots")
@@ -337,7 +351,7 @@ def ingest(
     raw_path = f"{root}/{warehouse.RAW}"
     raw_store.publish_feed_days(publishable, raw_path)
     published = raw_store.read_raw(spark, raw_path).join(touched, raw.FEED_DAY, "left_semi")
-    profile = raw.ingest_profile(published)
+    profile = raw.ingest_profile(published, publishable)
     warehouse.write_table(profile, f"{root}/profiles/ingest_profile")
     return published
 
@@ -348,30 +362,22 @@ def rebuild_equivalence(existing: DataFrame, rebuilt: DataFrame, tolerance: floa
     """Per day in either table: row counts, temperature sums and the rows only
     one side holds (multisets over every column but ingested_at_utc)."""
     cols = [c for c in schemas.FACT_COLUMNS if c != "ingested_at_utc"]
-    ex, rb = existing.select(*cols), rebuilt.select(*cols)
-
-    def stats(df: DataFrame, side: str) -> DataFrame:
-        return df.groupBy("date_utc").agg(
-            F.count(F.lit(1)).alias(f"rows_{side}"), F.sum("temperature_c").alias(f"temp_sum_{side}")
-        )
-
-    only_ex = ex.exceptAll(rb).groupBy("date_utc").agg(F.count(F.lit(1)).alias("only_existing"))
-    only_rb = rb.exceptAll(ex).groupBy("date_utc").agg(F.count(F.lit(1)).alias("only_rebuilt"))
-    days = ex.select("date_utc").union(rb.select("date_utc")).distinct()
-    zero = F.lit(0).cast("bigint")
+    zero, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
+    sides = existing.select(*cols, one.alias("_existing"), zero.alias("_rebuilt")).unionByName(
+        rebuilt.select(*cols, zero.alias("_existing"), one.alias("_rebuilt"))
+    )
+    old, new, temperature = F.col("_existing"), F.col("_rebuilt"), F.col("temperature_c")
     out = (
-        days.join(stats(ex, "existing"), "date_utc", "left")
-        .join(stats(rb, "rebuilt"), "date_utc", "left")
-        .join(only_ex, "date_utc", "left")
-        .join(only_rb, "date_utc", "left")
-        .select(
-            "date_utc",
-            F.coalesce("rows_existing", zero).alias("rows_existing"),
-            F.coalesce("rows_rebuilt", zero).alias("rows_rebuilt"),
-            "temp_sum_existing",
-            "temp_sum_rebuilt",
-            F.coalesce("only_existing", zero).alias("only_existing"),
-            F.coalesce("only_rebuilt", zero).alias("only_rebuilt"),
+        sides.groupBy(*cols)
+        .agg(F.sum(old).alias("_existing"), F.sum(new).alias("_rebuilt"))
+        .groupBy("date_utc")
+        .agg(
+            F.sum(old).alias("rows_existing"),
+            F.sum(new).alias("rows_rebuilt"),
+            F.sum(F.when(old > 0, temperature * old)).alias("temp_sum_existing"),
+            F.sum(F.when(new > 0, temperature * new)).alias("temp_sum_rebuilt"),
+            F.sum(F.greatest(old - new, zero)).alias("only_existing"),
+            F.sum(F.greatest(new - old, zero)).alias("only_rebuilt"),
         )
     )
     sums_close = (

@@ -72,6 +72,7 @@ def feed_day_health(raw: DataFrame) -> DataFrame:
         F.count_if(~inside).alias("rows_outside"),
         F.min("hour_ts_utc").alias("first_hour"),
         F.max("hour_ts_utc").alias("last_hour"),
+        F.max("file_name").alias("file_name"),
     )
 
 
@@ -83,14 +84,21 @@ def expected_rows(raw: DataFrame, committed_rows: DataFrame) -> DataFrame:
     )
 
 
-def ingest_profile(raw: DataFrame) -> DataFrame:
-    """Per raw feed-day: rows landed, rows derived and nulls of each variable."""
-    return raw.groupBy(*FEED_DAY).agg(
-        F.max("file_name").alias("file_name"),
-        F.count(F.lit(1)).alias("rows_landed"),
+def ingest_profile(raw: DataFrame, committed_rows: DataFrame) -> DataFrame:
+    """Per landed feed-day: rows of its newest snapshot, rows that raw holds of it and
+    nulls of each variable. The two counts differ only if writing raw failed."""
+    landed = committed_rows.groupBy(*SNAPSHOT).agg(F.count(F.lit(1)).alias("rows_landed"))
+    newest = landed.groupBy(*FEED_DAY).agg(F.max(F.struct("file_name", "rows_landed")).alias("_newest"))
+    derived = raw.groupBy(*SNAPSHOT).agg(
         F.count(F.lit(1)).alias("rows_derived"),
         *[F.count_if(F.col(v).isNull()).alias(f"nulls_{v}") for v in schemas.RAW_VARIABLES],
     )
+    counts = ["rows_derived", *[f"nulls_{v}" for v in schemas.RAW_VARIABLES]]
+    return (
+        newest.select(*FEED_DAY, "_newest.*")
+        .join(derived, SNAPSHOT, "left")
+        .select(*SNAPSHOT, "rows_landed", *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in counts])
+    )
 
 
 def replay_counts(raw: DataFrame) -> DataFrame:

@@ -192,8 +192,8 @@ def daily_report(
     fact_rows: DataFrame, summary: DataFrame, flags: DataFrame, dim_location: DataFrame
 ) -> DataFrame:
     """One nested row per summary location-day: labelled summary, hourly rows
-    with local time and compass, the temperature series, and flagged hours with
-    notes such as 'temperature z +3.1'.
+    with local time and compass, the series of both temperatures, and each flagged
+    hour with its notes, such as 'temperature z +3.1'.
 
     Hours and flags are gathered per location-day, at most 24 hours and four
     variables each, so no gathered list grows with the data.
@@ -225,6 +225,7 @@ def daily_report(
             ).alias("hours")
         )
         .withColumn("temperature_series", F.transform("hours", lambda h: h["temperature_c"]))
+        .withColumn("apparent_temperature_series", F.transform("hours", lambda h: h["apparent_temperature_c"]))
     )
     notes = (
         flags.withColumn("date_utc", F.to_date("hour_ts_utc"))
@@ -242,22 +243,34 @@ def daily_report(
                 )
             ).alias("flags")
         )
-        .withColumn("flagged_hours", F.array_distinct(F.transform("flags", lambda f: F.hour(f["hour_ts_utc"]))))
+        .withColumn(
+            "flagged_hours",
+            F.transform(
+                F.array_distinct(F.transform("flags", lambda f: f["hour_ts_utc"])),
+                lambda hour: F.struct(
+                    hour.alias("hour_ts_utc"),
+                    F.transform(
+                        F.filter("flags", lambda f: f["hour_ts_utc"] == hour), lambda f: f["note"]
+                    ).alias("notes"),
+                ),
+            ),
+        )
     )
     code = F.col("dominant_weather_code")
     return (
         summary.join(loc, "location_id")
         .withColumn("condition_label", weather_label(code))
         .withColumn("condition_group", condition_group(code))
+        .withColumn("dominant_compass", compass_point(F.col("dominant_wind_direction_deg")))
         .join(hours, ["location_id", "date_utc"], "left")
         .join(notes, ["location_id", "date_utc"], "left")
         .select(
             "location_id", "date_utc", "city_name", "country", "timezone",
-            F.struct(*schemas.SUMMARY_COLUMNS[2:], "condition_label", "condition_group").alias("summary"),
+            F.struct(*schemas.SUMMARY_COLUMNS[2:], "condition_label", "condition_group", "dominant_compass").alias("summary"),
             F.coalesce("hours", F.array()).alias("hours"),
             F.coalesce("temperature_series", F.array()).alias("temperature_series"),
+            F.coalesce("apparent_temperature_series", F.array()).alias("apparent_temperature_series"),
             F.coalesce("flagged_hours", F.array()).alias("flagged_hours"),
-            F.coalesce(F.transform("flags", lambda f: f["note"]), F.array()).alias("notes"),
         )
     )
 

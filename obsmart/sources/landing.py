@@ -2,11 +2,10 @@
 
 Layout below a landing root::
 
-    load=<load id>/partition_date=<day>/feed_id=<feed>/snapshot=<token>/part-*.parquet
+    load=<load id>/partition_date=<day>/part-*.parquet
 
-The token is the snapshot's file_name with every character outside
-[A-Za-z0-9_.-] replaced by '-', so folder names never need escaping; the
-file_name itself is stored as a column.
+A snapshot is known by the columns feed_id and file_name, so the number of files
+follows the size of a load and not its number of snapshots.
 
 A snapshot is written once. All new snapshots of a load are written together
 into a hidden folder (``_incoming``, ignored by readers) and the load is then
@@ -19,6 +18,7 @@ same row count reuses it, and a different row count is a conflict.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from obsmart import schemas
 from obsmart.operators.merge import path_exists, publish
 from obsmart.plans.raw import SNAPSHOT
+from obsmart.session import materialize
 
 
 class SnapshotConflict(RuntimeError):
@@ -45,20 +46,18 @@ def read_landing(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def snapshot_token(file_name):
-    """Folder-safe token of a snapshot name."""
-    return F.regexp_replace(file_name, "[^A-Za-z0-9_.-]", "-")
-
-
 def snapshot_counts(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*SNAPSHOT).agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def plan_landing(new_rows: DataFrame, existing_rows: DataFrame) -> DataFrame:
-    """Per new snapshot: row_count, reused (same count already landed) and conflict."""
+def plan_landing(new_rows: DataFrame, *landings: DataFrame) -> DataFrame:
+    """Per new snapshot: row_count, reused (same count already landed) and conflict.
+
+    The landings may hold the same snapshots; each counts once.
+    """
     new = snapshot_counts(new_rows)
-    same_ids = existing_rows.join(new.select(*SNAPSHOT), SNAPSHOT, "left_semi")
-    old = snapshot_counts(same_ids).withColumnRenamed("row_count", "_existing")
+    counts = [snapshot_counts(rows.join(new.select(*SNAPSHOT), SNAPSHOT, "left_semi")) for rows in landings]
+    old = reduce(DataFrame.unionByName, counts).groupBy(*SNAPSHOT).agg(F.max("row_count").alias("_existing"))
     return new.join(old, SNAPSHOT, "left").select(
         *SNAPSHOT,
         "row_count",
@@ -74,24 +73,24 @@ def write_snapshots(spark: SparkSession, new_rows: DataFrame, plan: DataFrame, r
     rows = new_rows.join(to_write, SNAPSHOT, "left_semi")
     load_id = uuid.uuid4().hex
     incoming = f"{root}/_incoming/{load_id}"
-    tagged = rows.select(*schemas.LANDED_COLUMNS).withColumn("snapshot", snapshot_token(F.col("file_name")))
-    # Rebalanced by snapshot: usually one file each, a large snapshot split over tasks.
-    tagged.hint("rebalance", "partition_date", "feed_id", "snapshot").write.partitionBy(
-        "partition_date", "feed_id", "snapshot"
-    ).parquet(incoming)
+    rows = rows.select(*schemas.LANDED_COLUMNS).hint("rebalance", "partition_date")
+    rows.sortWithinPartitions("partition_date", "feed_id", "file_name").write.partitionBy("partition_date").parquet(incoming)
     publish(spark, incoming, f"{root}/load={load_id}")
     return plan
 
 
 def land(spark: SparkSession, new_rows: DataFrame, existing_rows: DataFrame, root: str, strict: bool = True) -> DataFrame:
-    """Land new snapshot rows next to ``existing_rows`` and report each new snapshot.
+    """Land new snapshot rows below ``root`` and report each new snapshot.
+
+    ``existing_rows`` are landed snapshots kept elsewhere; those below ``root``
+    count as well, so landing the same rows again writes nothing.
 
     A snapshot already landed with the same row count is reused (nothing is
     written); one landed with a different count is a conflict and is never
     written. With ``strict``, a conflict raises SnapshotConflict before
     anything is written; otherwise it is reported and the rest is landed.
     """
-    plan = plan_landing(new_rows, existing_rows).cache()
+    plan = materialize(plan_landing(new_rows, existing_rows, read_landing(spark, root)), spark, "landing-plan")
     conflicts = plan.where("conflict")
     if strict and not conflicts.isEmpty():
         names = [r["file_name"] for r in conflicts.select("file_name").limit(20).collect()]

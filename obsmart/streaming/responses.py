@@ -67,11 +67,12 @@ def ingest_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int
     rejected.write.mode("overwrite").parquet(f"{root}/quarantine/batch_id={batch_id}")
 
 
-def stream_ingest(spark: SparkSession, responses_dir: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def stream_ingest(spark: SparkSession, responses_dir: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream a folder of attempt files until drained; returns every landed row."""
+    limit = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
     query = (
         spark.readStream.schema(schemas.API_RESPONSES)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(**limit)
         .parquet(responses_dir)
         .writeStream.foreachBatch(lambda batch, batch_id: ingest_batch(spark, root, batch, batch_id))
         .option("checkpointLocation", f"{root}/_checkpoints/stream_ingest")

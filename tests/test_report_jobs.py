@@ -34,7 +34,7 @@ def test_daily_report_nests_one_row_per_summary_day(spark):
         assert len(r["hours"]) == r["summary"]["hours_observed"]
         assert [h["hour_ts_utc"] for h in r["hours"]] == sorted(h["hour_ts_utc"] for h in r["hours"])
         assert r["temperature_series"] == [h["temperature_c"] for h in r["hours"]]
-        assert len(r["notes"]) == r["summary"]["anomaly_count"]
+        assert sum(len(hour["notes"]) for hour in r["flagged_hours"]) == r["summary"]["anomaly_count"]
 
 
 def test_explorer_rejects_unknown_filters(spark):

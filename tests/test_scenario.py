@@ -75,7 +75,7 @@ def built(spark):
         schemas.LOCATIONS,
     )
     root = fresh_dir(spark, "scenario")
-    summary = pipeline.full_rebuild(spark, root, landing, locations, dt.date(2026, 4, 30), gate=True)
+    summary = pipeline.full_rebuild(spark, root, landing, locations, dt.date(2026, 4, 30))
     return root, landing, locations, summary
 
 
@@ -121,3 +121,12 @@ def test_a_newer_snapshot_replaces_its_day(spark, built):
     found = {(r["location_id"], r["hour_ts_utc"]): r["temperature_c"] for r in fact.where(F.col("date_utc") == F.lit(day)).collect()}
     assert found == {(place[0], hour): READINGS[place[0], hour] + 0.5 for place in PLACES for hour in hours}
     assert fact.count() == len(READINGS)
+
+
+def test_a_failed_check_leaves_the_published_tables(spark, built):
+    root, landing, locations, _ = built
+    before = spark.read.parquet(f"{root}/{warehouse.SUMMARY}").agg(F.max("humidity_pct_max")).first()[0]
+    dirty = landing.withColumn("relative_humidity_2m", F.lit(140.0))
+    candidate = pipeline.full_rebuild(spark, root, dirty, locations, dt.date(2026, 4, 30))
+    assert candidate.agg(F.max("humidity_pct_max")).first()[0] == 140.0
+    assert spark.read.parquet(f"{root}/{warehouse.SUMMARY}").agg(F.max("humidity_pct_max")).first()[0] == before
