@@ -130,3 +130,17 @@ def test_a_failed_check_leaves_the_published_tables(spark, built):
     candidate = pipeline.full_rebuild(spark, root, dirty, locations, dt.date(2026, 4, 30))
     assert candidate.agg(F.max("humidity_pct_max")).first()[0] == 140.0
     assert spark.read.parquet(f"{root}/{warehouse.SUMMARY}").agg(F.max("humidity_pct_max")).first()[0] == before
+
+
+def test_a_finished_backfill_takes_up_revisions(spark, built):
+    _, landing, locations, _ = built
+    root, day = fresh_dir(spark, "backfill"), FIRST + dt.timedelta(days=1)
+    args = (locations, FIRST, day)
+    derived = []
+    pipeline.backfill(spark, root, landing, *args, after_day=derived.append)
+    hours = [dt.datetime.combine(day, dt.time(h)) for h in range(24)]
+    newer = landed(spark, [snapshot(place, hour, -7.5, loaded_after(day, 5), "ab12cd34") for place in PLACES for hour in hours])
+    pipeline.backfill(spark, root, landing.unionByName(newer), *args, after_day=derived.append)
+    assert derived == [FIRST, day, day]
+    fact = pipeline.read_fact(spark, f"{root}/{warehouse.FACT}").where(F.col("date_utc") == F.lit(day))
+    assert {r["temperature_c"] for r in fact.collect()} == {-7.5}
