@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from obsmart import schemas
 from obsmart.session import materialize
@@ -65,6 +66,18 @@ def write_fact_days(df: DataFrame, path: str) -> None:
     )
 
 
+def empty_fact_days(spark: SparkSession, path: str, days: DataFrame) -> None:
+    """Leave the given days of the fact without rows.
+
+    Replacing partitions cannot do this, since it only swaps days that have new rows.
+    """
+    columns = [f for f in schemas.FACT.fields if f.name != "date_utc"]
+    nothing = spark.createDataFrame([], T.StructType(columns))
+    held = read_fact(spark, path).join(days, "date_utc", "left_semi").select("date_utc").distinct()
+    for (day,) in held.toLocalIterator():
+        nothing.write.mode("overwrite").parquet(f"{path}/date_utc={day.isoformat()}")
+
+
 def upsert_fact(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
     """Merge ``batch`` into the fact at ``path`` by (location_id, hour_ts_utc).
 

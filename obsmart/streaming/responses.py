@@ -1,13 +1,12 @@
-"""Streaming ingest of fetch attempts: land each run once its final attempt
-arrives, and quarantine rejected runs with their rule.
-
-A run's final attempt is the one that ends its retries: a 200, a refusal, or
-a transient failure on the last allowed attempt. Attempts of a run may arrive
-in different micro-batches and may be recorded twice. Every batch records
-its attempts in an attempt log, so a run's first fetch time (which names its
-snapshot) is known when its final attempt arrives. Each batch writes only its
-own folders, overwriting them, and a run is landed only if no earlier batch
-landed it, so a replayed batch lands nothing twice.
+"""Streaming ingest of fetch attempts: land each run once all its attempts have
+arrived, and quarantine rejected runs with their rule.
+
+A run's final attempt is the one that ends its retries: a 200, a refusal, or a
+transient failure on the last allowed attempt. Attempts may arrive in any order,
+in different micro-batches and twice. Every batch stores its attempts, so a run
+is taken up by the batch that brings its last missing attempt, whichever that
+is, and by no other: a copy that arrives later changes nothing. Each batch writes
+only its own folders, overwriting them, so a replayed batch lands nothing twice.
 """
 
 from __future__ import annotations
@@ -18,57 +17,64 @@ from pyspark.sql import types as T
 
 from obsmart import schemas
 from obsmart.session import materialize
-from obsmart.operators.merge import path_exists
-from obsmart.plans import ingest
-
-ATTEMPT_LOG_SCHEMA = "run_id string, response_id bigint, attempt int, fetched_at timestamp, status_code int, batch_id bigint"
-LANDED_LOG_SCHEMA = T.StructType(
-    schemas.LANDED.fields + [T.StructField("run_id", T.StringType()), T.StructField("batch_id", T.LongType())]
-)
+from obsmart.operators.merge import read_or_empty
+from obsmart.plans import ingest, warehouse
 
+BATCH_ID = T.StructField("batch_id", T.LongType())
+STORED_ATTEMPTS = T.StructType([*schemas.API_RESPONSES.fields, BATCH_ID])
 
-def _read(spark: SparkSession, path: str, schema, before_batch: int) -> DataFrame:
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).where(F.col("batch_id") < before_batch)
 
-
-def landed_runs(spark: SparkSession, root: str, before_batch: int) -> DataFrame:
-    """Run ids landed by earlier batches."""
-    return _read(spark, f"{root}/landing", LANDED_LOG_SCHEMA, before_batch).select("run_id").distinct()
+def run_states(attempts: DataFrame) -> DataFrame:
+    """Per run: the number of its attempts, its greatest attempt with its status and whether
+    it has ended, that is, the attempt that ends it and all before it are present."""
+    last = F.col("_last")
+    status = last["status_code"]
+    ends_run = (ingest.outcome(status) != ingest.RETRYABLE) | (last["attempt"] >= ingest.MAX_ATTEMPTS)
+    return (
+        attempts.groupBy("run_id", "feed_id", "partition_date")
+        .agg(
+            F.max(F.struct("attempt", "response_id", "status_code")).alias("_last"),
+            F.count_distinct("attempt").alias("attempts"),
+        )
+        .select(
+            "run_id", "feed_id", "partition_date", "attempts",
+            last["attempt"].alias("last_attempt"),
+            status.alias("status_code"),
+            (ends_run & (F.col("attempts") == last["attempt"])).alias("ended"),
+        )
+    )
 
 
 def ingest_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
-    """Process one micro-batch of attempts."""
-    attempts = materialize(ingest.distinct_attempts(batch), spark, "attempts")
-    log = attempts.select("run_id", "response_id", "attempt", "fetched_at", "status_code", F.lit(batch_id).alias("batch_id"))
-    log.write.mode("overwrite").parquet(f"{root}/attempts/batch_id={batch_id}")
-    history = _read(spark, f"{root}/attempts", ATTEMPT_LOG_SCHEMA, batch_id + 1)
-    runs = attempts.select("run_id").distinct()
-    per_run = history.join(runs, "run_id", "left_semi").groupBy("run_id").agg(
-        F.max(F.struct("attempt", "response_id")).alias("_final"),
-        F.count_distinct("response_id").alias("attempts"),
-        F.min("fetched_at").alias("first_fetched_at"),
-    )
-    status = F.col("status_code")
-    ends_run = (status == 200) | (ingest.outcome(status) == ingest.INVALID) | (F.col("attempt") >= ingest.MAX_ATTEMPTS)
-    finals = (
-        attempts.join(
-            per_run.select("run_id", F.col("_final.response_id").alias("response_id"), "attempts", "first_fetched_at"),
-            ["run_id", "response_id"],
-        )
-        .where(ends_run)
-        .join(landed_runs(spark, root, batch_id), "run_id", "left_anti")
+    """Process one micro-batch of attempts.
+
+    Earlier attempts are read only for the days and runs that the batch touches.
+    """
+    stored = f"{root}/attempts"
+    ingest.distinct_attempts(batch).write.mode("overwrite").parquet(f"{stored}/batch_id={batch_id}")
+    attempts = spark.read.schema(STORED_ATTEMPTS).parquet(stored).where(F.col("batch_id") <= batch_id)
+    arrived = attempts.where(F.col("batch_id") == batch_id)
+    first_day, last_day = arrived.agg(F.min("partition_date"), F.max("partition_date")).first()
+    if first_day is None:
+        return
+    of_runs = attempts.where(F.col("partition_date").between(first_day, last_day)).join(
+        arrived.select("run_id").distinct(), "run_id", "left_semi"
     )
-    finals = materialize(finals, spark, "final-attempts")
-    rows = ingest.flatten(finals, extra=["run_id"])
-    rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{root}/landing/batch_id={batch_id}")
-    rejected = ingest.quarantine(finals).withColumn("batch_id", F.lit(batch_id))
-    rejected.write.mode("overwrite").parquet(f"{root}/quarantine/batch_id={batch_id}")
+    ended = run_states(of_runs).where("ended").select("run_id")
+    ended_before = run_states(of_runs.where(F.col("batch_id") < batch_id)).where("ended").select("run_id")
+    newly_ended = ended.join(ended_before, "run_id", "left_anti")
+    finals = ingest.final_attempts(of_runs.join(newly_ended, "run_id", "left_semi").drop("batch_id"))
+    checked = materialize(ingest.with_payload_rule(finals), spark, "final-attempts")
+    ingest.flatten(checked).write.mode("overwrite").parquet(f"{root}/landing/batch_id={batch_id}")
+    ingest.quarantine(checked).write.mode("overwrite").parquet(f"{root}/quarantine/batch_id={batch_id}")
 
 
 def stream_ingest(spark: SparkSession, responses_dir: str, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream a folder of attempt files until drained; returns every landed row."""
+    """Stream a folder of attempt files until drained; returns every landed row.
+
+    Runs that have not ended by then are listed in ``unfinished``, which each drain
+    replaces; they are taken up once their missing attempts arrive.
+    """
     limit = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
     query = (
         spark.readStream.schema(schemas.API_RESPONSES)
@@ -80,10 +86,20 @@ def stream_ingest(spark: SparkSession, responses_dir: str, root: str, files_per_
         .start()
     )
     query.awaitTermination()
+    warehouse.write_table(unfinished_runs(read_or_empty(spark, f"{root}/attempts", STORED_ATTEMPTS)), f"{root}/unfinished")
     return read_landed(spark, root)
 
 
+def unfinished_runs(attempts: DataFrame) -> DataFrame:
+    """Runs without an ending: ``gave_up`` if every attempt made has failed,
+    ``incomplete`` if attempts before the last one are missing."""
+    missing = F.col("attempts") < F.col("last_attempt")
+    return run_states(attempts).where("NOT ended").select(
+        "run_id", "feed_id", "partition_date", "attempts", "status_code",
+        F.when(missing, "incomplete").otherwise("gave_up").alias("state"),
+    )
+
+
 def read_landed(spark: SparkSession, root: str) -> DataFrame:
-    if not path_exists(spark, f"{root}/landing"):
-        return spark.createDataFrame([], schemas.LANDED)
-    return spark.read.schema(LANDED_LOG_SCHEMA).parquet(f"{root}/landing").select(*schemas.LANDED_COLUMNS)
+    """Every landed row, from all batches."""
+    return read_or_empty(spark, f"{root}/landing", schemas.LANDED).select(*schemas.LANDED_COLUMNS)
