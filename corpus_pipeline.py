@@ -34,7 +34,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """A sample whose sources, languages and topics have their target shares."""
+    """A sample of the token budget in which sources, languages and topics come near their target shares."""
     cells = docs.select(
         F.struct(*docs.columns).alias("doc"),
         "doc_id",
@@ -43,7 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
         mixing.topic(F.col("text")).alias("topic"),
         mixing.token_count(F.col("text")).alias("tokens"),
     )
-    return mixing.sample_to_targets(cells).where("sampled").select("doc.*")
+    return mixing.sample_to_targets(cells, targets=mixing.TARGETS, budget=mixing.BUDGET).where("sampled").select("doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

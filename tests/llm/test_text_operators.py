@@ -181,6 +181,19 @@ def test_mixing_reaches_its_targets(spark):
     assert mixing.sample_to_targets(table.limit(0)).count() == 0
 
 
+def test_a_small_cell_does_not_shrink_the_sample(spark):
+    rng = random.Random(4)
+    rows = [(i, rng.choice("aaaaab"), rng.choice(["en", "de", None]), "t", 100) for i in range(3000)]
+    rows += [(5000 + i, f"small{i}", "en", "t", 100) for i in range(20)]
+    table = spark.createDataFrame(rows, "doc_id long, source string, lang string, topic string, tokens long")
+    mixed = mixing.sample_to_targets(table, targets=mixing.TARGETS, budget=0.8)
+    expected = F.sum(F.col("probability") * F.col("tokens")) / F.sum("tokens")
+    assert mixed.agg(expected).first()[0] == pytest.approx(0.8, abs=0.002)
+    kept = {r[0]: r[1] for r in mixed.groupBy("source").agg(expected).collect()}
+    assert min(kept[s] for s in kept if s != "a") > 0.99
+    assert mixing.sample_to_targets(table.limit(0), targets=mixing.TARGETS, budget=0.8).count() == 0
+
+
 def test_archives_reject_magic_inside_payloads(spark, tmp_path):
     inner = f"{MAGIC}WARC-Type: response\r\nWARC-Record-ID: <urn:page:77>\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
     pages = [None, "", MAGIC, "x" * 200 + inner + "y", inner * 3, "x" * 200 + inner + "y", "é" * 120, "é" * 120, "ab", "ab"]
