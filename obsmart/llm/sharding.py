@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from obsmart.llm.tables import read
 from obsmart.session import materialize
 
-#: Rows that one task permutes in the second step.
-ROWS_PER_TASK = 100_000
+#: Rows that one task permutes in the second step; they may be whole documents.
+ROWS_PER_TASK = 20_000
 #: Size of the communication matrix up to which it is broadcast.
 BROADCAST_CELLS = 1_000_000
 
@@ -138,17 +138,16 @@ def shuffle_into_shards(rows: DataFrame, shards: int = 16, seed: int = 0) -> Dat
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents in 16 shards: size and checksum of each text, shard and slot."""
+    """All documents in 16 shards: size and checksum of each text, shard and slot.
+
+    The whole documents are moved and stored; the columns are read from their shards.
+    """
+    sharded = materialize(shuffle_into_shards(read(spark, tables_dir, "documents")), name="document-shards")
     text = F.coalesce("text", F.lit(""))
-    docs = read(spark, tables_dir, "documents").select(
+    return sharded.select(
         "doc_id",
         (F.octet_length(text) + F.lit(1)).cast("bigint").alias("size"),
         F.crc32(text).alias("text_crc32"),
-    )
-    return shuffle_into_shards(docs).select(
-        "doc_id",
-        "size",
-        "text_crc32",
         F.lit("rows").alias("law"),
         "shard",
         "slot",

@@ -1,8 +1,10 @@
 """The text operators on small tables made up for these tests, against brute force."""
 
+import glob
 import hashlib
 import os
 import random
+import zlib
 
 import duckdb
 import numpy as np
@@ -24,6 +26,7 @@ from obsmart.llm import (
     training_order,
     warc,
 )
+from obsmart.session import shared_dir
 
 WORDS = [a + b + c for a in "bdfgk" for b in "aeiou" for c in ("n", "r", "st", "")]
 MAGIC = "WARC/1.1\r\n"
@@ -111,6 +114,22 @@ def test_shards_are_exact_and_gapless(docs, texts):
     assert sharding.shuffle_into_shards(docs.limit(0)).count() == 0
 
 
+def test_shards_hold_whole_documents(spark, docs, texts, tmp_path):
+    docs.drop("shard").write.parquet(f"{tmp_path}/documents.parquet")
+    stored = f"{shared_dir(spark)}/obsmart/document-shards-*"
+    before = set(glob.glob(stored))
+    rows = sharding.document_shards(spark, str(tmp_path)).collect()
+    [path] = set(glob.glob(stored)) - before
+    moved = {r.doc_id: r for r in spark.read.parquet(path).collect()}
+    assert {i: r.text for i, r in moved.items()} == dict(enumerate(texts))
+    assert {"lang", "source", "digest"} <= set(moved[0].asDict())
+    for row in rows:
+        data = (texts[row.doc_id] or "").encode()
+        assert (row.size, row.text_crc32) == (len(data) + 1, zlib.crc32(data))
+        assert (row.shard, row.slot) == (moved[row.doc_id].shard, moved[row.doc_id].slot)
+    assert len(rows) == len(texts)
+
+
 def test_hypergeometric_mean_and_spread():
     rng = random.Random(1)
     draws = np.array([sharding.hypergeometric(rng, 300, 1000, 100) for _ in range(4000)])
