@@ -20,12 +20,13 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from obsmart.llm.remembered import Remembered
 from obsmart.llm.tables import read
 
 #: The split pattern of byte-level vocabularies.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Encoded pieces that a worker remembers, and the longest of them.
-REMEMBERED, LONGEST_REMEMBERED = 100_000, 32
+#: Half the number of encoded pieces that a worker remembers, and the longest of them.
+REMEMBERED, LONGEST_REMEMBERED = 250_000, 32
 #: Bits of a token id and of a place in a piece, where several share an integer.
 ID_BITS, PLACE_BITS = 20, 40
 PLACES = (1 << PLACE_BITS) - 1
@@ -63,7 +64,7 @@ class BytePairVocabulary:
             self.ranks.setdefault(ids[left] << ID_BITS | ids[right], rank)
             self.merged.append(ids[left + right])
         self.split_added = regex.compile("|".join(map(regex.escape, sorted(self.added, key=len, reverse=True)))) if self.added else None
-        self.remembered: dict[str, bytes] = {}
+        self.remembered = Remembered(self._pack, REMEMBERED)
 
     def merge(self, piece: str) -> list[int]:
         """The token ids of one piece."""
@@ -96,17 +97,15 @@ class BytePairVocabulary:
         return [s for s in symbols if s != GONE]
 
     def _pack(self, piece: str) -> bytes:
-        """The ids of a piece that isn't remembered, as 32-bit integers."""
-        packed = np.array(self.merge(piece), np.int32).tobytes()
-        if len(piece) <= LONGEST_REMEMBERED:
-            if len(self.remembered) >= REMEMBERED:
-                self.remembered.clear()
-            self.remembered[piece] = packed
-        return packed
+        """The ids of a piece, as 32-bit integers."""
+        return np.array(self.merge(piece), np.int32).tobytes()
 
     def _encode_plain(self, text: str) -> list[bytes]:
-        known, pack = self.remembered.get, self._pack
-        return [known(piece) or pack(piece) for piece in SPLIT.findall(text)]
+        pieces = SPLIT.findall(text)
+        if pieces and max(map(len, pieces)) > LONGEST_REMEMBERED:
+            known, pack = self.remembered, self._pack
+            return [known[piece] if len(piece) <= LONGEST_REMEMBERED else pack(piece) for piece in pieces]
+        return list(map(self.remembered.__getitem__, pieces))
 
     def encode(self, text: str) -> np.ndarray:
         """The token ids of ``text``; strings of added tokens become their ids."""
