@@ -13,4 +13,7 @@ end, the ready-to-run job that applies it to the tables of a folder:
 * ``training_order`` -- token sequences written in a keyed training order.
 * ``bpe`` -- byte-pair encoding and decoding.
 * ``sharding`` -- a uniform shuffle into shards of exact size.
+* ``conversations`` -- the cheapest repair of damaged conversations.
+* ``manifest`` -- a Merkle manifest with a proof for every row.
+* ``sentence_pieces`` -- SentencePiece encoding and decoding.
 """
