@@ -16,7 +16,7 @@ from obsmart.jobs.shared_sql import (
     flag_ctes,
     with_ctes,
 )
-from obsmart.plans import marts, quality
+from obsmart.plans import marts, quality, raw
 
 # Freshness is rated against this instant.
 FRESHNESS_AS_OF = dt.datetime(2026, 8, 2, 12, 0, 0, tzinfo=dt.timezone.utc)
@@ -157,7 +157,7 @@ FROM fact_rows GROUP BY location_id, date_utc HAVING avg(CASE WHEN {m} IS NULL T
 def check_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw feed-days whose row count differs from the feed's locations times 24."""
     inputs = Inputs(spark, tables_dir)
-    return quality.raw_row_counts(inputs.raw, inputs.committed)
+    return quality.raw_row_counts(inputs.raw, raw.feed_locations(inputs.committed))
 
 
 FEED_LOCATIONS_SQL = """feed_locations AS (

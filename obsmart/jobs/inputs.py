@@ -31,6 +31,10 @@ class Inputs:
     def responses(self) -> DataFrame:
         return tables.responses(self.spark, self.tables_dir)
 
+    @cached_property
+    def requests(self) -> DataFrame:
+        return tables.requests(self.spark, self.tables_dir)
+
     @cached_property
     def landed(self) -> DataFrame:
         return tables.landed(self.spark, self.tables_dir)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from obsmart.jobs.inputs import Inputs
 from obsmart.jobs.shared_sql import COMMITTED_SQL, RAW_SQL, with_ctes
-from obsmart.plans import raw, raw_store
+from obsmart.plans import feeds, raw, raw_store, retention
 from obsmart.session import fresh_dir
 
 # The span of partition days the feeds are expected to cover.
@@ -17,6 +17,8 @@ SPAN_START = dt.date(2026, 2, 1)
 SPAN_END = dt.date(2026, 7, 31)
 # The instant raw_as_of reproduces.
 AS_OF = dt.datetime(2026, 6, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
+# Days from here on may still be revised by the reconciliation of 2026-07-20, which reaches 8 days back.
+SETTLED_BEFORE = dt.date(2026, 7, 12)
 
 
 def scan_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,3 +180,38 @@ FROM vals n JOIN vals p
  AND n.hour_ts_utc = p.hour_ts_utc AND n.variable = p.variable AND n.rk = 1 AND p.rk = 2
 WHERE n.value IS DISTINCT FROM p.value
 """
+
+
+def feed_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed the locations requested and the greatest location count of any snapshot, stored and read back."""
+    inputs = Inputs(spark, tables_dir)
+    return feeds.update(spark, f"{fresh_dir(spark, 'feeds')}/summary", inputs.landed, inputs.responses)
+
+
+FEED_SUMMARY_SQL = with_ctes(COMMITTED_SQL, """counts AS (
+  SELECT feed_id, max(n) AS n FROM (
+    SELECT feed_id, count(DISTINCT city_id) AS n FROM committed GROUP BY feed_id, partition_date, file_name)
+  GROUP BY feed_id
+)""", """requested AS (
+  SELECT feed_id, list_sort(list(DISTINCT id)) AS ids
+  FROM (SELECT feed_id, unnest(requested_ids) AS id FROM api_responses) WHERE id IS NOT NULL GROUP BY feed_id
+)""", """feeds AS (SELECT feed_id FROM committed UNION SELECT feed_id FROM api_responses)""") + """
+SELECT feed_id, coalesce(ids, []) AS requested_ids, coalesce(len(ids), 0) AS requested_count,
+       coalesce(n, 0) AS greatest_location_count
+FROM feeds LEFT JOIN counts USING (feed_id) LEFT JOIN requested USING (feed_id)
+"""
+
+
+def prune_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the landing without the snapshots that retention gives up on 2026-07-20; return what is kept."""
+    inputs = Inputs(spark, tables_dir)
+    return retention.prune_landing(spark, inputs.landed, f"{fresh_dir(spark, 'pruned')}/landing", SETTLED_BEFORE)
+
+
+PRUNE_SNAPSHOTS_SQL = with_ctes(COMMITTED_SQL) + """
+SELECT feed_id, partition_date, file_name, count(*) AS row_count,
+       partition_date >= DATE '2026-07-12'
+         OR file_name = min(file_name) OVER (PARTITION BY feed_id, partition_date)
+         OR file_name = max(file_name) OVER (PARTITION BY feed_id, partition_date) AS keep
+FROM committed GROUP BY feed_id, partition_date, file_name
+"""

@@ -21,7 +21,7 @@ from obsmart.jobs.shared_sql import (
     summary_sql,
     with_ctes,
 )
-from obsmart.plans import marts, staging, warehouse
+from obsmart.plans import local_days, marts, staging, warehouse
 from obsmart.session import fresh_dir
 
 
@@ -241,3 +241,34 @@ SELECT location_id, CAST(year(date_utc) AS INTEGER) AS year, CAST(month(date_utc
        sum(precipitation_mm_sum) AS precipitation_mm_sum, CAST(sum(anomaly_count) AS BIGINT) AS anomaly_count
 FROM summary GROUP BY ALL
 """
+
+
+def local_day_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each location's weather by its own calendar day, clock changes included."""
+    inputs = Inputs(spark, tables_dir)
+    return local_days.local_day_summary(inputs.fact_rows, inputs.locations)
+
+
+# Day lengths are counted on a spine of all hours per zone.
+LOCAL_DAY_SUMMARY_SQL = with_ctes(FACT_ROWS_SQL, """local_rows AS (
+  SELECT f.*, l.timezone, CAST(f.hour_ts_utc AT TIME ZONE 'UTC' AT TIME ZONE l.timezone AS DATE) AS local_date
+  FROM fact_rows f JOIN weather_locations l ON l.city_id = f.location_id
+)""", """lengths AS (
+  SELECT timezone, CAST(h AT TIME ZONE 'UTC' AT TIME ZONE timezone AS DATE) AS local_date, count(*) AS hours_expected
+  FROM (SELECT DISTINCT timezone FROM weather_locations),
+       range((SELECT min(hour_ts_utc) - INTERVAL 3 DAY FROM fact_rows),
+             (SELECT max(hour_ts_utc) + INTERVAL 3 DAY FROM fact_rows), INTERVAL 1 HOUR) t(h)
+  GROUP BY ALL
+)""", """codes AS (
+  SELECT location_id, local_date, weather_code FROM local_rows WHERE weather_code IS NOT NULL
+  GROUP BY location_id, local_date, weather_code
+  QUALIFY row_number() OVER (PARTITION BY location_id, local_date ORDER BY count(*) DESC, weather_code) = 1
+)""") + """
+SELECT r.location_id, r.local_date, r.timezone, min(temperature_c) AS temp_c_min, avg(temperature_c) AS temp_c_avg,
+       max(temperature_c) AS temp_c_max, sum(precipitation_mm) AS precipitation_mm_sum, max(wind_speed_kmh) AS wind_kmh_max,
+       any_value(c.weather_code) AS dominant_weather_code, count(*) AS hours_observed,
+       any_value(hours_expected) AS hours_expected
+FROM local_rows r JOIN lengths USING (timezone, local_date)
+LEFT JOIN codes c ON c.location_id = r.location_id AND c.local_date = r.local_date
+GROUP BY r.location_id, r.local_date, r.timezone
+"""

@@ -19,7 +19,7 @@ from obsmart.jobs.shared_sql import (
     summary_sql,
     with_ctes,
 )
-from obsmart.plans import ingest, pipeline, warehouse
+from obsmart.plans import feeds, ingest, pipeline, verified, warehouse
 from obsmart.session import fresh_dir, materialize
 from obsmart.sources import landing
 
@@ -133,6 +133,25 @@ FROM per_day p, first_fail f
 BACKFILL_RESUME_SQL = BACKFILL_RANGE_SQL
 
 
+def verified_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the landed days that pass the row-count and bounds checks into the fact; hold the others back."""
+    inputs = Inputs(spark, tables_dir)
+    root, _ = _fact_with_existing(spark, inputs)
+    sizes = feeds.sizes(feeds.update(spark, f"{root}/feeds", inputs.landed, inputs.responses))
+    return verified.load_verified(spark, root, inputs.committed, sizes, inputs.locations, CALENDAR_AS_OF)
+
+
+VERIFIED_LOAD_SQL = with_ctes(COMMITTED_SQL, RAW_SQL.replace("raw AS", "every_raw AS"), _FEED_LOCATIONS, """verified AS (
+  SELECT r.feed_id, r.partition_date FROM every_raw r JOIN feed_locations f USING (feed_id)
+  GROUP BY r.feed_id, r.partition_date
+  HAVING count(*) = 24 * max(f.locations) AND bool_and(CAST(r.hour_ts_utc AS DATE) = r.partition_date)
+)""", """raw AS (SELECT r.* FROM every_raw r JOIN verified USING (feed_id, partition_date))""", STAGED_SQL) + """
+SELECT * FROM hourly_fact h
+WHERE NOT EXISTS (SELECT 1 FROM staged s WHERE s.location_id = h.location_id AND s.hour_ts_utc = h.hour_ts_utc)
+UNION ALL SELECT * FROM staged
+"""
+
+
 def full_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild raw, a fresh fact, anomalies and the daily summary from the
     snapshots alone, and publish them if the check suite passes; returns the summary."""

@@ -171,7 +171,7 @@ def day_health(committed_rows: DataFrame, days: Sequence[dt.date]) -> DataFrame:
     snapshot is unhealthy with 0 rows."""
     spark = committed_rows.sparkSession
     of_days = committed_rows.where(F.col("partition_date").isin(list(days)))
-    health = raw.expected_rows(raw.raw_rows(of_days), committed_rows)
+    health = raw.expected_rows(raw.raw_rows(of_days), raw.feed_locations(committed_rows))
     good = (F.col("actual_rows") == F.col("expected_rows")) & (F.col("rows_outside") == 0)
     per_day = health.groupBy("partition_date").agg(
         F.sum("actual_rows").alias("row_count"), F.bool_and(F.coalesce(good, F.lit(False))).alias("healthy"),
@@ -356,7 +356,7 @@ def ingest(
     touched = new_rows.select(*raw.FEED_DAY).distinct()
     touched_feeds = touched.select("feed_id").distinct()
     candidates = raw.raw_rows(after.join(touched, raw.FEED_DAY, "left_semi"))
-    health = raw.expected_rows(candidates, after.join(touched_feeds, "feed_id", "left_semi"))
+    health = raw.expected_rows(candidates, raw.feed_locations(after.join(touched_feeds, "feed_id", "left_semi")))
     passing = (F.col("actual_rows") == F.col("expected_rows")) & (F.col("rows_outside") == 0)
     health = materialize(health.withColumn("passed", F.coalesce(passing, F.lit(False))), spark, "feed-day-health")
     warehouse.write_table(health.where(~F.col("passed")), f"{root}/checks/ingest_failures")

@@ -83,8 +83,8 @@ def null_rates(fact_rows: DataFrame) -> DataFrame:
     return long_rates.where(F.col("null_rate") > NULL_RATE_LIMIT)
 
 
-def raw_row_counts(raw_rows: DataFrame, committed_rows: DataFrame) -> DataFrame:
-    health = raw.expected_rows(raw_rows, committed_rows)
+def raw_row_counts(raw_rows: DataFrame, feed_sizes: DataFrame) -> DataFrame:
+    health = raw.expected_rows(raw_rows, feed_sizes)
     return health.where(~F.col("actual_rows").eqNullSafe(F.col("expected_rows"))).select(
         "feed_id", "partition_date", "expected_rows", "actual_rows"
     )
@@ -183,7 +183,7 @@ def standard_checks(
         ("check_null_rates", "hourly_fact", null_rates(rows)),
         ("check_range", "staged", staged_ranges(staged)),
         ("check_values", "staged", staged_codes(staged)),
-        ("check_row_count", "raw", raw_row_counts(raw_rows, committed_rows)),
+        ("check_row_count", "raw", raw_row_counts(raw_rows, raw.feed_locations(committed_rows))),
         ("check_partition_bounds", "raw", raw_partition_bounds(raw_rows)),
         ("check_expression", "daily_summary", summary_complete_days(summary)),
         ("check_orderings", "daily_summary", summary_orderings(summary)),

@@ -76,10 +76,10 @@ def feed_day_health(raw: DataFrame) -> DataFrame:
     )
 
 
-def expected_rows(raw: DataFrame, committed_rows: DataFrame) -> DataFrame:
-    """``feed_day_health`` plus expected_rows: 24 times the feed's greatest
-    per-snapshot location count."""
-    return feed_day_health(raw).join(feed_locations(committed_rows), "feed_id", "left").withColumn(
+def expected_rows(raw: DataFrame, feed_sizes: DataFrame) -> DataFrame:
+    """``feed_day_health`` plus expected_rows: 24 times the feed's ``locations`` in
+    ``feed_sizes``, which come from ``feed_locations`` or the stored feed summary."""
+    return feed_day_health(raw).join(feed_sizes, "feed_id", "left").withColumn(
         "expected_rows", (F.lit(24) * F.col("locations")).cast("bigint")
     )
 

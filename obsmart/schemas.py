@@ -75,6 +75,13 @@ API_RESPONSES = _struct([
     ("status_code", I), ("error", S), ("body", S),
 ])
 
+# A planned request with what a recorded archive answers to its first call, the second, and so on.
+ARCHIVE_REQUESTS = _struct([
+    ("request_id", L), ("run_id", S), ("feed_id", L), ("partition_date", DATE),
+    ("requested_ids", T.ArrayType(S)), ("requested_at", TS),
+    ("replies", T.ArrayType(_struct([("seconds", D), ("status_code", I), ("error", S), ("body", S)]))),
+])
+
 _MEASURE_TYPES = [(v, I if v == "weather_code" else D) for v in RAW_VARIABLES]
 
 # A landed snapshot row; raw rows have the same shape.

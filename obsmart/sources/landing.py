@@ -68,8 +68,10 @@ def plan_landing(new_rows: DataFrame, *landings: DataFrame) -> DataFrame:
 
 def write_snapshots(spark: SparkSession, new_rows: DataFrame, plan: DataFrame, root: str) -> DataFrame:
     """Write the new snapshots the plan neither reuses nor refuses, then publish
-    each by rename. Returns the plan."""
+    each by rename. Returns the plan. A load without new snapshots leaves no trace."""
     to_write = plan.where(~F.col("reused") & ~F.col("conflict")).select(*SNAPSHOT)
+    if to_write.isEmpty():
+        return plan
     rows = new_rows.join(to_write, SNAPSHOT, "left_semi")
     load_id = uuid.uuid4().hex
     incoming = f"{root}/_incoming/{load_id}"

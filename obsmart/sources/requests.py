@@ -10,6 +10,7 @@ so the request rate the archive sees.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import time
 import urllib.error
 import urllib.parse
@@ -29,7 +30,7 @@ RETRY_DELAY_SECONDS = 30.0
 MAX_ATTEMPTS = 4
 
 # A transport takes (url, timeout) and returns (status_code, body); it raises
-# OSError (or a subclass) when the transport itself fails.
+# OSError or HTTPException (a reply cut short, say) when the transport itself fails.
 Transport = Callable[[str, float], tuple[int, str]]
 
 
@@ -113,7 +114,7 @@ def fetch_attempts(
         try:
             status, body = transport(url, timeout)
             error = None
-        except OSError as err:
+        except (OSError, http.client.HTTPException) as err:
             status, body, error = None, None, str(err) or type(err).__name__
         out.append({"attempt": attempt, "fetched_at": fetched_at, "status_code": status, "error": error, "body": body})
         if not _retryable(status) or attempt == max_attempts:
@@ -132,7 +133,8 @@ def fetch(
     """Fetch every planned request, one row per attempt (the response table).
 
     ``requests`` holds run_id, feed_id, partition_date, requested_ids,
-    latitude_param and longitude_param. Persist or write the result before
+    latitude_param and longitude_param; a request without coordinates can't be
+    sent and gives no attempt. Persist or write the result before
     reusing it, so that recomputation never fetches again.
     """
 
@@ -151,7 +153,8 @@ def fetch(
     out_schema = ", ".join(
         f"{f.name} {f.dataType.simpleString()}" for f in schemas.API_RESPONSES.fields if f.name != "response_id"
     )
-    attempts = requests.repartition(concurrency, "run_id").mapInPandas(run, out_schema)
+    sendable = requests.where("latitude_param IS NOT NULL AND longitude_param IS NOT NULL")
+    attempts = sendable.repartition(concurrency, "run_id").mapInPandas(run, out_schema)
     return attempts.withColumn(
         "response_id", F.xxhash64("run_id", "attempt")
     ).select(*schemas.API_RESPONSES.fieldNames())

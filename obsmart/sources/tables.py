@@ -11,12 +11,14 @@ LOCATIONS = "weather_locations"
 RESPONSES = "api_responses"
 LANDED = "landed_observations"
 FACT = "hourly_fact"
+REQUESTS = "archive_requests"
 
 _SCHEMAS = {
     LOCATIONS: schemas.LOCATIONS,
     RESPONSES: schemas.API_RESPONSES,
     LANDED: schemas.LANDED,
     FACT: schemas.FACT,
+    REQUESTS: schemas.ARCHIVE_REQUESTS,
 }
 
 
@@ -26,7 +28,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one of the four input tables with its fixed schema (no inference)."""
+    """Read one of the input tables with its fixed schema (no inference)."""
     return spark.read.schema(_SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
@@ -46,6 +48,10 @@ def fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, FACT)
 
 
+def requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, REQUESTS)
+
+
 def committed(landed_rows: DataFrame) -> DataFrame:
     """Rows of finished snapshot writes; names ending '.tmp' are unfinished."""
     return landed_rows.where(~F.col("file_name").endswith(".tmp"))

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["weather_locations", "api_responses", "landed_observations", "hourly_fact"]
+TABLES = ["weather_locations", "api_responses", "archive_requests", "landed_observations", "hourly_fact"]
 
 
 def data_dir(scale: str) -> str:

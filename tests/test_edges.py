@@ -45,10 +45,10 @@ def test_daylight_around_sunrise_noon_and_midnight(spark):
 
 def test_z_score_and_zero_deviation(spark):
     row = spark.range(1).select(
-        z_score(F.lit(16.1), F.lit(10.2), F.lit(1.8)).alias("z"),
-        z_score(F.lit(16.1), F.lit(10.2), F.lit(0.0)).alias("flat"),
+        z_score(F.lit(3.5), F.lit(-4.0), F.lit(2.5)).alias("z"),
+        z_score(F.lit(3.5), F.lit(-4.0), F.lit(0.0)).alias("flat"),
     ).first()
-    assert round(row["z"], 2) == 3.28
+    assert row["z"] == 3.0
     assert row["flat"] is None
 
 
@@ -234,7 +234,8 @@ def test_day_filter_reaches_the_scan(spark, sf001):
 
     staged = pipeline.stage_window(Inputs(spark, sf001).raw, Inputs(spark, sf001).locations, dt.date(2026, 4, 1), dt.date(2026, 4, 2))
     plan = staged._jdf.queryExecution().executedPlan().toString()
-    assert "hour_ts_utc" in plan and "PushedFilters" in plan
+    pushed = [part.split("]")[0] for part in plan.split("PushedFilters: [")[1:]]
+    assert any("GreaterThanOrEqual(hour_ts_utc" in filters for filters in pushed)
 
 
 def test_range_frame_equals_brute_force_on_series_with_gaps(spark):

@@ -18,6 +18,8 @@ CASES = [
     ("ingest_profile", landing.INGEST_PROFILE_SQL),
     ("feed_coverage", landing.FEED_COVERAGE_SQL),
     ("snapshot_revisions", landing.SNAPSHOT_REVISIONS_SQL),
+    ("feed_summary", landing.FEED_SUMMARY_SQL),
+    ("prune_snapshots", landing.PRUNE_SNAPSHOTS_SQL),
 ]
 
 

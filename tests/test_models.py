@@ -23,6 +23,7 @@ CASES = [
     ("condition_labels", models.CONDITION_LABELS_SQL),
     ("dim_date", models.DIM_DATE_SQL),
     ("weekend_summary", models.WEEKEND_SUMMARY_SQL),
+    ("local_day_summary", models.LOCAL_DAY_SUMMARY_SQL),
 ]
 
 
