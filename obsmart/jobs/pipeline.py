@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import contextlib
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,13 +14,14 @@ from obsmart.jobs.inputs import CALENDAR_AS_OF, Inputs
 from obsmart.jobs.shared_sql import (
     CALENDAR_SQL,
     COMMITTED_SQL,
+    FACT_ROWS_SQL,
     RAW_SQL,
     STAGED_SQL,
     flag_ctes,
     summary_sql,
     with_ctes,
 )
-from obsmart.plans import feeds, ingest, pipeline, verified, warehouse
+from obsmart.plans import feeds, ingest, pipeline, revisions, verified, warehouse
 from obsmart.session import fresh_dir, materialize
 from obsmart.sources import landing
 
@@ -59,6 +61,40 @@ UNION ALL SELECT * FROM batch
 """
 
 
+def revise_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the staged hours of 2026-04-15 to 2026-05-15, update the marts for the days
+    that they can change, and report every flag raised, withdrawn or rescored."""
+    inputs = Inputs(spark, tables_dir)
+    root = fresh_dir(spark, "revised-marts")
+    revisions.build(spark, root, inputs.fact, inputs.dim_location, inputs.dim_date)
+    batch = pipeline.stage_window(inputs.raw, inputs.locations, UPSERT_FROM, UPSERT_TO)
+    return revisions.revise(spark, root, batch, inputs.dim_location, inputs.dim_date)
+
+
+def _renamed(ctes: str, suffix: str) -> str:
+    """The common table expressions of the flags under other names."""
+    return re.sub(r"\b(hourly_fact|fact_rows|long|scored|flags)\b", rf"\1_{suffix}", ctes)
+
+
+REVISE_MARTS_SQL = with_ctes(
+    COMMITTED_SQL, RAW_SQL, STAGED_SQL,
+    "hourly_fact_before AS (SELECT * FROM hourly_fact)",
+    "hourly_fact_after AS (" + FACT_UPSERT_SQL[FACT_UPSERT_SQL.index("SELECT * FROM hourly_fact h"):].replace(
+        "batch", "(SELECT * FROM staged WHERE date_utc BETWEEN DATE '2026-04-15' AND DATE '2026-05-15')") + ")",
+    *[_renamed(ctes, suffix) for suffix in ("before", "after") for ctes in (FACT_ROWS_SQL, flag_ctes())],
+) + """
+SELECT location_id, hour_ts_utc, variable,
+       CASE WHEN b.z_score IS NULL THEN 'raised' WHEN a.z_score IS NULL THEN 'withdrawn' ELSE 'rescored' END AS change,
+       ob.value AS observed_before, oa.value AS observed_after, b.z_score AS z_before, a.z_score AS z_after
+FROM flags_before b FULL JOIN flags_after a USING (location_id, hour_ts_utc, variable)
+LEFT JOIN long_before ob USING (location_id, hour_ts_utc, variable)
+LEFT JOIN long_after oa USING (location_id, hour_ts_utc, variable)
+WHERE b.z_score IS NULL OR a.z_score IS NULL OR a.comparable_obs_count <> b.comparable_obs_count
+   OR abs(a.observed_value - b.observed_value) > 1e-6 OR abs(a.baseline_mean - b.baseline_mean) > 1e-6
+   OR abs(a.baseline_std - b.baseline_std) > 1e-6
+"""
+
+
 def reconcile_trailing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily reconciliation on 2026-07-20 06:30 UTC: the 8 days before, re-derived
     and upserted into the fact, marts rebuilt once."""

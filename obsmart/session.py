@@ -49,5 +49,5 @@ def materialize(df: DataFrame, spark: SparkSession | None = None, name: str = "s
     """
     spark = spark or df.sparkSession
     path = fresh_dir(spark, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -233,7 +233,9 @@ def test_day_filter_reaches_the_scan(spark, sf001):
     from obsmart.jobs.inputs import Inputs
 
     staged = pipeline.stage_window(Inputs(spark, sf001).raw, Inputs(spark, sf001).locations, dt.date(2026, 4, 1), dt.date(2026, 4, 2))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
     plan = staged._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
     pushed = [part.split("]")[0] for part in plan.split("PushedFilters: [")[1:]]
     assert any("GreaterThanOrEqual(hour_ts_utc" in filters for filters in pushed)
 

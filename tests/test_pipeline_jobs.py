@@ -10,7 +10,7 @@ from obsmart.jobs import pipeline
 NAMES = [
     "fact_upsert", "reconcile_trailing_days", "backfill_range", "backfill_resume", "full_rebuild",
     "bootstrap_warehouse", "rebuild_equivalence", "land_snapshots", "ingest_day",
-    "verified_load",
+    "verified_load", "revise_marts",
 ]
 
 
