@@ -1,6 +1,7 @@
 """Text quality scores from supervised subword embeddings.
 
-Words and short byte n-grams are hashed to buckets, each with a learned vector.
+Words, pairs of words and short character n-grams are hashed to buckets, each with a
+learned vector.
 A document is the average of its vectors, and a softmax layer over that average
 gives the class probabilities. Vectors and layer are trained together by
 mini-batch gradient descent in numpy, on a bounded sample of labelled texts.
@@ -17,14 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsmart.llm.tables import read
-from obsmart.llm.text_features import byte_ngrams, text_bytes, word_hashes
+from obsmart.llm.text_features import character_ngrams, mix, text_bytes, word_hashes
 
 #: Expected number of texts that are sampled per class to train on.
 TEXTS_PER_CLASS = 2000
 NGRAMS = (3, 4)
 BUCKET_BITS = 16
-#: Bucket of every word that repeats the one before it.
-REPEATED = 0
 DIMENSIONS = 8
 EPOCHS, BATCH, RATE = 6, 32, 4.0
 #: Score from which a text is predicted to be of quality.
@@ -32,15 +31,15 @@ THRESHOLD = 0.3
 
 
 def buckets_of(data: np.ndarray) -> Iterator[np.ndarray]:
-    """The buckets of a text's words and byte n-grams, in parts.
+    """The buckets of a text's words, word pairs and character n-grams, in parts.
 
-    A word that repeats the one before it also counts as ``REPEATED``, whatever
-    the word is.
+    A pair's bucket comes from the difference of its words' hashes. So all pairs of
+    equal words share one, and a text that repeats words it alone has is still known.
     """
     words = word_hashes(data)
     yield (words >> np.uint64(64 - BUCKET_BITS)).astype(np.uint32)
-    yield np.full(np.count_nonzero(words[1:] == words[:-1]), REPEATED, np.uint32)
-    yield from byte_ngrams(data, NGRAMS, BUCKET_BITS)
+    yield (mix(words[1:] - words[:-1]) >> np.uint64(64 - BUCKET_BITS)).astype(np.uint32)
+    yield from character_ngrams(data, NGRAMS, BUCKET_BITS)
 
 
 def shares_of(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -100,20 +99,23 @@ def train(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, seed:
     return QualityModel(vectors, layer, bias)
 
 
-def fit(labelled: DataFrame, text_column: str = "text", label_column: str = "quality", seed: int = 0) -> QualityModel | None:
-    """A model from about ``TEXTS_PER_CLASS`` texts of each class, 0 and 1.
+def fit(docs: DataFrame, labels: DataFrame, text_column: str = "text", label_column: str = "quality", seed: int = 0) -> QualityModel | None:
+    """A model from about ``TEXTS_PER_CLASS`` labelled texts of each class, 0 and 1.
 
-    Null texts and labels are left out; without both classes there is no model.
+    ``labels`` are joined to ``docs`` by ``doc_id``. They are sampled first, so only
+    the sample's texts are fetched, by a broadcast of its few thousand ids. Null
+    texts and labels are left out; without both classes there is no model.
     """
-    rows = labelled.select(F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("label"))
-    rows = rows.dropna().where("label IN (0, 1)")
+    rows = labels.select("doc_id", F.col(label_column).cast("int").alias("label")).dropna().where("label IN (0, 1)")
     sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    if len(sizes) < 2:
-        return None
     fractions = {label: min(1.0, TEXTS_PER_CLASS / n) for label, n in sizes.items()}
-    sample = rows.sampleBy("label", fractions, seed).toArrow()
-    texts = [shares_of(data) for batch in sample.to_batches() for data in text_bytes(batch["text"])]
-    return train(texts, np.array(sample["label"].to_pylist(), int), seed)
+    chosen = F.broadcast(rows.sampleBy("label", fractions, seed))
+    texts = docs.select("doc_id", F.col(text_column).alias("text")).dropna()
+    sample = texts.join(chosen, "doc_id").orderBy("doc_id").select("text", "label").toArrow()
+    if len(sample["label"].unique()) < 2:
+        return None
+    shares = [shares_of(data) for batch in sample.to_batches() for data in text_bytes(batch["text"])]
+    return train(shares, np.array(sample["label"].to_pylist(), int), seed)
 
 
 def score(spark: SparkSession, model: QualityModel | None, text: Column) -> Column:
@@ -150,6 +152,6 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality score of every document; held-out labels aren't learned from."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read(spark, tables_dir, "labels").select("doc_id", "quality").where(~held_out())
-    model = fit(docs.join(labels, "doc_id"))
+    model = fit(docs, labels)
     scored = docs.select("doc_id", held_out().alias("held_out"), score(spark, model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", F.when(F.col("score") >= THRESHOLD, 1).otherwise(0))

@@ -87,15 +87,17 @@ def shuffle_into_shards(rows: DataFrame, shards: int = 16, seed: int = 0) -> Dat
     ``shard`` or ``slot`` are replaced.
     """
     spark = rows.sparkSession
+    # Spark adds a partition's number to a seed, so the two draws need seeds that are far apart.
+    first, second = random.Random(seed).sample(range(1 << 62), 2)
     kept = [F.col("`" + c.replace("`", "``") + "`") for c in rows.columns if c not in ("shard", "slot")]
     permuted = materialize(
-        rows.select(F.struct(*kept).alias("row"), F.rand(seed).alias("draw"))
+        rows.select(F.struct(*kept).alias("row"), F.rand(first).alias("draw"))
         .sortWithinPartitions("draw")
         .select(
             "row",
             F.spark_partition_id().alias("partition"),
             F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("place"),
-            F.rand(seed + 1).alias("draw"),
+            F.rand(second).alias("draw"),
         ),
         name="permuted",
     )

@@ -51,6 +51,37 @@ def byte_ngrams(data: np.ndarray, lengths: tuple[int, ...], bits: int) -> Iterat
             yield (code ^ code >> np.uint32(15)) * MULTIPLIER >> np.uint32(32 - bits)
 
 
+def character_ngrams(data: np.ndarray, lengths: tuple[int, ...], bits: int) -> Iterator[np.ndarray]:
+    """The buckets of all n-grams of ``data``'s characters, up to ``BLOCK`` bytes at a time.
+
+    A character is known by its UTF-8 bytes as one number, so no text is decoded.
+    """
+    start = 0
+    while start < len(data):
+        end = min(start + BLOCK, len(data))
+        while end < len(data) and data[end] & 0xC0 == 0x80:
+            end += 1  # not inside a character
+        # Later n-grams start in this block and may reach into the next.
+        part = data[start : end + 4 * max(lengths)]
+        firsts = np.flatnonzero(part & 0xC0 != 0x80)
+        characters = part[firsts].astype(np.uint64)
+        padded = np.concatenate([part, np.zeros(3, np.uint8)])
+        inside = np.ones(len(firsts), bool)
+        for k in range(1, 4 if len(firsts) < len(part) else 1):
+            following = padded[firsts + k]
+            inside &= following & 0xC0 == 0x80
+            characters = np.where(inside, characters << np.uint64(8) | following, characters)
+        own = np.count_nonzero(firsts < end - start)
+        for n in lengths:
+            size = min(own, len(characters) - n + 1)
+            if size > 0:
+                code = np.full(size, n, np.uint64)
+                for k in range(n):
+                    code = code * np.uint64(0x9E3779B97F4A7C15) + characters[k : k + size]
+                yield (code * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(64 - bits)).astype(np.uint32)
+        start = end
+
+
 def word_hashes(data: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each word of ``data``, in order; words end at ASCII white space.
 

@@ -172,7 +172,10 @@ def read_shards(spark: SparkSession, path: str, from_slot: int = 0) -> DataFrame
                     "tokens": pa.array([row.tobytes() for row in data[skipped:]], pa.binary()),
                 })
 
-    files = spark.read.format("binaryFile").load(path).where(F.col("shard") >= from_slot // PER_SHARD)
+    files = spark.read.format("binaryFile").load(path)
+    if "shard" not in files.columns:  # nothing was written
+        return spark.createDataFrame([], "slot bigint, tokens binary")
+    files = files.where(F.col("shard") >= from_slot // PER_SHARD)
     return files.select("shard", "content").mapInArrow(records, "slot bigint, tokens binary")
 
 
