@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsmart.llm.remembered import Remembered
-from obsmart.llm.tables import read
+from obsmart.llm.tables import read, use_small_batches
 
 #: The split pattern of byte-level vocabularies.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -137,6 +137,7 @@ class BytePairCodec:
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        use_small_batches(spark)
         with open(path, encoding="utf-8") as file:
             definition = spark.sparkContext.broadcast(file.read())
 

@@ -21,6 +21,8 @@ from obsmart.session import materialize
 TRACKED = 4096
 #: Most digests that are verified and broadcast.
 MOST_FREQUENT = 1024
+#: Keys of id and digest up to which a list of them is broadcast, some tens of megabytes.
+BROADCAST_KEYS = 500_000
 #: First-level groups in which the tasks' summaries are merged.
 MERGE_GROUPS = 64
 
@@ -102,13 +104,23 @@ def label_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
 
 def drop_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text another row with a smaller id has.
+    """``docs`` with one row of each text, one with the smallest id.
 
-    Rows without an id stay, since nothing tells them apart.
+    Rows are told apart by id and text together, so an id that occurs with several
+    texts loses only the copies among them. Of rows that are equal in both, any one stays.
     """
-    labels = label_duplicates(docs, id_column, text_column)
-    dropped = materialize(labels.where("NOT kept").select(id_column), name="dropped")
-    return filter_by_ids(docs, dropped, id_column, keep=False)
+    labels = materialize(label_duplicates(docs, id_column, text_column), name="duplicates")
+    key = F.struct(F.col(id_column), F.unhex("text_sha256")).alias("row_key")
+    digest = F.sha2(normalised_text(F.col(text_column)), 256)
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), F.struct(F.col(id_column), F.unhex(digest)).alias("row_key"))
+    dropped = materialize(labels.where("NOT kept").select(key).distinct(), name="dropped")
+    kept = filter_by_ids(keyed, dropped, "row_key", keep=False, most=BROADCAST_KEYS)
+    repeated = labels.where("kept").groupBy(key).count().where("count > 1").select("row_key")
+    repeated = materialize(repeated, name="repeated")
+    if not repeated.isEmpty():
+        once = filter_by_ids(kept, repeated, "row_key", keep=True, most=BROADCAST_KEYS).dropDuplicates(["row_key"])
+        kept = filter_by_ids(kept, repeated, "row_key", keep=False, most=BROADCAST_KEYS).unionByName(once)
+    return kept.select("row.*")
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsmart.llm.tables import read
+from obsmart.llm.tables import read, use_small_batches
 from obsmart.llm.text_features import byte_ngrams, lower_ascii, text_bytes
 
 #: Expected number of texts that are sampled per language to fit the classifiers.
@@ -123,6 +123,7 @@ def predict(spark: SparkSession, model: LanguageModel | None, text: Column) -> C
     nothing = F.struct(F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("score"), F.lit(False).alias("ambiguous"))
     if model is None:
         return nothing
+    use_small_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("struct<language string, score double, ambiguous boolean>")

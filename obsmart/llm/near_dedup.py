@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from obsmart.llm.tables import filter_by_ids, read
+from obsmart.llm.tables import filter_by_ids, read, use_small_batches
 from obsmart.llm.text_features import in_slices, lower_ascii, mix, text_bytes, word_hashes
 from obsmart.session import materialize
 
@@ -169,6 +169,7 @@ def label_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
     whole numbers; a row without one gets no component. Other columns are not read.
     """
     spark = docs.sparkSession
+    use_small_batches(spark)
     docs = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"))
     bits = min(max(math.ceil(math.log2(docs.count() + 1)), TABLE_BITS[0]), TABLE_BITS[1])
     profiled = materialize(
@@ -226,7 +227,8 @@ def label_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
     linked = components(links)
     return (
         classes.join(linked.withColumnRenamed("doc_id", "first_id"), "first_id", "left")
-        .select(F.col("doc_id").alias(id_column), "n_shingles", F.coalesce("component", "first_id").alias("component_id"))
+        .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first_id")))
+        .select(F.col("doc_id").alias(id_column), "n_shingles", "component_id")
     )
 
 
@@ -272,7 +274,10 @@ def _open_groups(entries: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` with one document, that of the smallest id, of each component."""
+    """``docs`` with one document, that of the smallest id, of each component.
+
+    Ids must be unique; rows without one stay.
+    """
     labels = label_near_duplicates(docs, id_column, text_column)
     dropped = materialize(labels.where(F.col(id_column) != F.col("component_id")).select(id_column), name="dropped")
     return filter_by_ids(docs, dropped, id_column, keep=False)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsmart.llm.tables import read
+from obsmart.llm.tables import read, use_small_batches
 from obsmart.llm.text_features import character_ngrams, mix, text_bytes, word_hashes
 
 #: Expected number of texts that are sampled per class to train on.
@@ -126,6 +126,7 @@ def score(spark: SparkSession, model: QualityModel | None, text: Column) -> Colu
     """
     if model is None:
         return F.lit(0.5)
+    use_small_batches(spark)
     shared = spark.sparkContext.broadcast((model.bucket_scores(), float(model.bias[1] - model.bias[0])))
 
     @F.arrow_udf("double")

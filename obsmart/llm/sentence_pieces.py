@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from obsmart.llm.remembered import Remembered
-from obsmart.llm.tables import read
+from obsmart.llm.tables import read, use_small_batches
 
 #: Stands for a space in the vocabulary's pieces.
 SPACE = "▁"
@@ -179,6 +179,7 @@ class PieceCodec:
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        use_small_batches(spark)
         with open(path, "rb") as file:
             model = spark.sparkContext.broadcast(file.read())
 

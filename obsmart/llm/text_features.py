@@ -82,13 +82,35 @@ def character_ngrams(data: np.ndarray, lengths: tuple[int, ...], bits: int) -> I
         start = end
 
 
+def _in_words(data: np.ndarray) -> np.ndarray:
+    """Whether each byte belongs to a word; words end at ASCII white space."""
+    return (data != 32) & ((data < 9) | (data > 13))
+
+
 def word_hashes(data: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word of ``data``, in order; words end at ASCII white space.
+    """A 64-bit hash of each word of ``data``, in order.
+
+    A long text is hashed in blocks that end between words, so that only its
+    words' hashes are ever held for all of it.
+    """
+    parts, start = [np.empty(0, np.uint64)], 0
+    while start < len(data):
+        end = start + BLOCK
+        while end < len(data) and not len(blanks := np.flatnonzero(~_in_words(data[end : end + BLOCK]))):
+            end += BLOCK  # a word longer than a block
+        end = min(end + int(blanks[0]), len(data)) if end < len(data) else len(data)
+        parts.append(_block_hashes(data[start:end]))
+        start = end
+    return np.concatenate(parts)
+
+
+def _block_hashes(data: np.ndarray) -> np.ndarray:
+    """The hashes of a block's words.
 
     A prefix sum of weighted bytes gives every word's polynomial hash at once;
     the inverse of the base shifts each to the same power.
     """
-    inside = np.concatenate([[False], (data != 32) & ((data < 9) | (data > 13)), [False]])
+    inside = np.concatenate([[False], _in_words(data), [False]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from obsmart.llm.bpe import SPLIT
-from obsmart.llm.tables import read
+from obsmart.llm.tables import read, use_small_batches
 from obsmart.session import fresh_dir, materialize
 
 #: Tokens of a sequence, and sequences of a shard.
@@ -83,6 +83,7 @@ def pack_sequences(docs: DataFrame, vocabulary_path: str, text_column: str = "te
     """
     with open(vocabulary_path, encoding="utf-8") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+    use_small_batches(docs.sparkSession)
     texts = docs.select(F.col(text_column).alias("text"))
     return texts.mapInArrow(_pack(ranks), "tokens binary, n_tokens int")
 

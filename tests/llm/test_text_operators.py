@@ -74,7 +74,15 @@ def test_exact_duplicates_match_sql(spark, docs):
     database.register("documents", docs.select("doc_id", "text").toArrow())
     expected = database.sql(exact_dedup.EXACT_DUPLICATES_SQL).fetchall()
     assert found == sorted(map(tuple, expected))
-    assert exact_dedup.drop_duplicates(docs).count() == sum(row[3] for row in found)
+    kept = exact_dedup.drop_duplicates(docs)
+    assert kept.count() == len({row[4] for row in found})
+    assert kept.columns == docs.columns
+
+
+def test_repeated_ids_lose_only_copies(spark):
+    rows = [(1, "a"), (2, "a"), (2, "b"), (3, "c"), (3, "c"), (None, "d"), (None, "d"), (None, "a"), (4, None), (5, "")]
+    kept = exact_dedup.drop_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, "a"), (2, "b"), (3, "c"), (4, None), (None, "d")]
 
 
 def test_near_duplicates_match_brute_force(docs, texts):
@@ -130,6 +138,13 @@ def test_shards_hold_whole_documents(spark, docs, texts, tmp_path):
     assert len(rows) == len(texts)
 
 
+def test_both_permutations_of_a_shuffle_are_unrelated(spark):
+    rows = sharding.shuffle_into_shards(spark.range(4000).repartition(4), shards=4).orderBy("shard", "slot").collect()
+    order = np.array([r.id for r in rows])
+    assert abs(np.corrcoef(order[:-1], order[1:])[0, 1]) < 0.06
+    assert abs(np.corrcoef(order, np.arange(len(order)))[0, 1]) < 0.06
+
+
 def test_hypergeometric_mean_and_spread():
     rng = random.Random(1)
     draws = np.array([sharding.hypergeometric(rng, 300, 1000, 100) for _ in range(4000)])
@@ -254,6 +269,23 @@ def test_training_order_is_a_permutation_and_resumes(spark, docs, tmp_path):
     assert sorted((r.slot, bytes(r.tokens)) for r in later) == expected[5:]
 
 
+def test_training_order_of_no_documents(spark, docs, tmp_path):
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    ordered = training_order.in_training_order(training_order.pack_sequences(docs.limit(0), ranks), key=1)
+    training_order.write_shards(ordered, str(tmp_path / "none"))
+    assert training_order.read_shards(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_sequences_hold_the_encoded_texts(docs, texts):
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    reference = Tokenizer.from_file(bpe.default_vocabulary())
+    reference.encode_special_tokens = True
+    packed = training_order.pack_sequences(docs.select("text").coalesce(1).orderBy("text"), ranks).collect()
+    ids = np.concatenate([np.frombuffer(r.tokens, "<u2")[: r.n_tokens] for r in packed]).tolist()
+    ordered = sorted(texts, key=lambda t: (t is not None, (t or "").encode()))
+    assert ids == [i for t in ordered for i in [*reference.encode(t or "", add_special_tokens=False).ids, 50256]]
+
+
 def test_pipeline_stages_keep_the_columns(spark, docs):
     docs = docs.withColumn("lang", F.lit("en")).drop("shard", "digest")
     kept = docs
