@@ -26,7 +26,7 @@ from obsmart.llm.tables import read, use_small_batches
 #: The split pattern of byte-level vocabularies.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Half the number of encoded pieces that a worker remembers, and the longest of them.
-REMEMBERED, LONGEST_REMEMBERED = 250_000, 32
+REMEMBERED, LONGEST_REMEMBERED = 120_000, 32
 #: Bits of a token id and of a place in a piece, where several share an integer.
 ID_BITS, PLACE_BITS = 20, 40
 PLACES = (1 << PLACE_BITS) - 1

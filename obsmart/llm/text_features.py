@@ -17,11 +17,13 @@ MULTIPLIER = np.uint32(0x9E3779B1)
 WORD_BASE = 0x100000001B3
 
 
-def in_slices(batches: Iterable[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+def in_slices(batches: Iterable[pa.RecordBatch], rows: int = 128) -> Iterator[pa.RecordBatch]:
     """The same rows in small batches, so that what is derived from one stays small."""
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+        # Workers live on between tasks, and Arrow would keep freed memory for later.
+        pa.default_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array) -> list[np.ndarray]:
