@@ -6,6 +6,7 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from obsmart.plans import marts, raw, staging
 from obsmart.session import use_utc
@@ -75,6 +76,17 @@ class Inputs:
     def summary(self) -> DataFrame:
         return marts.daily_summary(self.fact_rows, self.flags, self.dim_location, self.dim_date)
 
+    def summary_between(self, first: dt.date, last: dt.date) -> DataFrame:
+        """The daily summary of some days, from their hours and those that their baselines reach back to."""
+        start = dt.datetime.combine(first, dt.time()) - dt.timedelta(days=marts.LOOKBACK_DAYS)
+        end = dt.datetime.combine(last, dt.time()) + dt.timedelta(days=1)
+        hour = F.col("hour_ts_utc")
+        rows = staging.fact_rows(
+            self.fact.where((hour >= F.lit(start).cast("timestamp_ntz")) & (hour < F.lit(end).cast("timestamp_ntz")))
+        )
+        days = self.dim_date.where(F.col("date_day").between(first, last))
+        return marts.daily_summary(rows, marts.anomalies(rows), self.dim_location, days)
+
     def register_views(self) -> list[str]:
         """Register the input tables and the derived frames as temporary views,
         so the warehouse can also be queried with ``spark.sql``."""

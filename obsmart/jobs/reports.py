@@ -114,7 +114,8 @@ ORDER BY hour_ts_utc, variable
 
 def month_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flag counts per location and summary day in March 2026."""
-    return reports.month_counts(Inputs(spark, tables_dir).summary, MONTH_FROM, MONTH_TO)
+    summary = Inputs(spark, tables_dir).summary_between(MONTH_FROM, MONTH_TO)
+    return reports.month_counts(summary, MONTH_FROM, MONTH_TO)
 
 
 MONTH_COUNTS_SQL = _SUMMARY + """
@@ -212,7 +213,8 @@ def daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def calendar_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """March 2026 calendar of every location, seen on 2026-03-20."""
     inputs = Inputs(spark, tables_dir)
-    return reports.calendar_heatmap(inputs.summary, inputs.dim_location, CALENDAR_MONTH, CALENDAR_TODAY)
+    summary = inputs.summary_between(MONTH_FROM, MONTH_TO)  # only days of the month have counts
+    return reports.calendar_heatmap(summary, inputs.dim_location, CALENDAR_MONTH, CALENDAR_TODAY)
 
 
 CALENDAR_HEATMAP_SQL = _SUMMARY + """

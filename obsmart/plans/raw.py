@@ -127,34 +127,24 @@ def snapshot_revisions(committed_rows: DataFrame) -> DataFrame:
     Only feed-days with two or more snapshots; only keys present in both.
     Null versus a value is a change, two nulls are not.
     """
-    names = committed_rows.select(*SNAPSHOT).distinct()
-    newest_names = names.groupBy(*FEED_DAY).agg(F.max("file_name").alias("newest_file"))
+    newest_first = F.sort_array(F.collect_set("file_name"), asc=False)
     pairs = (
-        names.join(newest_names, FEED_DAY)
-        .where(F.col("file_name") < F.col("newest_file"))
-        .groupBy(*FEED_DAY, "newest_file")
-        .agg(F.max("file_name").alias("previous_file"))
+        committed_rows.groupBy(*FEED_DAY)
+        .agg(newest_first.alias("_files"))
+        .where(F.size("_files") > 1)
+        .select(*FEED_DAY, F.col("_files")[0].alias("newest_file"), F.col("_files")[1].alias("previous_file"))
     )
-    value_cols = [F.col(v).cast("double").alias(v) for v in schemas.RAW_VARIABLES]
-    both_names = pairs.select(*FEED_DAY, F.col("newest_file").alias("file_name")).unionByName(
-        pairs.select(*FEED_DAY, F.col("previous_file").alias("file_name"))
-    )
-    rows = (
-        committed_rows.join(both_names, SNAPSHOT, "left_semi")
-        .select(*SNAPSHOT, "city_id", "hour_ts_utc", *value_cols)
-        .distinct()
-    )
-    newest = rows.join(
-        pairs.select(*FEED_DAY, F.col("newest_file").alias("file_name"), "previous_file"), SNAPSHOT
-    ).withColumnRenamed("file_name", "newest_file")
-    previous = rows.join(
-        pairs.select(*FEED_DAY, F.col("previous_file").alias("file_name")), SNAPSHOT
-    ).withColumnRenamed("file_name", "previous_file")
+    values = F.struct(*[F.col(v).cast("double").alias(v) for v in schemas.RAW_VARIABLES])
     keys = [*FEED_DAY, "city_id", "hour_ts_utc"]
-    both = newest.alias("n").join(
-        previous.alias("p"),
-        [F.col(f"n.{k}") == F.col(f"p.{k}") for k in keys]
-        + [F.col("n.previous_file") == F.col("p.previous_file")],
+    # Both values of a key meet in one aggregate; a row that is there twice counts once.
+    both = (
+        committed_rows.join(pairs, FEED_DAY)
+        .groupBy(*keys, "previous_file", "newest_file")
+        .agg(
+            F.max(F.when(F.col("file_name") == F.col("newest_file"), values)).alias("n"),
+            F.max(F.when(F.col("file_name") == F.col("previous_file"), values)).alias("p"),
+        )
+        .where("n IS NOT NULL AND p IS NOT NULL")
     )
     changes = F.array(
         *[
@@ -171,9 +161,9 @@ def snapshot_revisions(committed_rows: DataFrame) -> DataFrame:
     )
     return (
         both.select(
-            *[F.col(f"n.{k}").alias(k) for k in keys],
-            F.col("n.previous_file").alias("previous_file"),
-            F.col("n.newest_file").alias("newest_file"),
+            *keys,
+            "previous_file",
+            "newest_file",
             F.explode(changes).alias("_c"),
         )
         .where(F.col("_c").isNotNull())

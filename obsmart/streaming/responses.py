@@ -20,6 +20,8 @@ from obsmart.session import materialize
 from obsmart.operators.merge import read_or_empty
 from obsmart.plans import ingest, warehouse
 
+#: Stands for the batch of runs that have ended but lack earlier attempts.
+INCOMPLETE = -1
 BATCH_ID = T.StructField("batch_id", T.LongType())
 STORED_ATTEMPTS = T.StructType([*schemas.API_RESPONSES.fields, BATCH_ID])
 
@@ -41,6 +43,7 @@ def run_states(attempts: DataFrame) -> DataFrame:
             last["attempt"].alias("last_attempt"),
             status.alias("status_code"),
             (ends_run & (F.col("attempts") == last["attempt"])).alias("ended"),
+            ends_run.alias("last_ends_run"),
         )
     )
 
@@ -73,7 +76,8 @@ def stream_ingest(spark: SparkSession, responses_dir: str, root: str, files_per_
     """Stream a folder of attempt files until drained; returns every landed row.
 
     Runs that have not ended by then are listed in ``unfinished``, which each drain
-    replaces; they are taken up once their missing attempts arrive.
+    replaces; they are taken up once their missing attempts arrive. Until then, a run
+    whose last attempt ends it is landed from the attempts that are there.
     """
     limit = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
     query = (
@@ -86,10 +90,21 @@ def stream_ingest(spark: SparkSession, responses_dir: str, root: str, files_per_
         .start()
     )
     query.awaitTermination()
+    land_incomplete(spark, root)
     warehouse.write_table(unfinished_runs(read_or_empty(spark, f"{root}/attempts", STORED_ATTEMPTS)), f"{root}/unfinished")
     return read_landed(spark, root)
 
 
+def land_incomplete(spark: SparkSession, root: str) -> None:
+    """Land the runs that have ended but lack earlier attempts, in place of those of the last drain."""
+    attempts = read_or_empty(spark, f"{root}/attempts", STORED_ATTEMPTS)
+    incomplete = run_states(attempts).where("last_ends_run AND NOT ended").select("run_id")
+    finals = ingest.final_attempts(attempts.join(incomplete, "run_id", "left_semi").drop("batch_id"))
+    checked = materialize(ingest.with_payload_rule(finals), spark, "incomplete-runs")
+    ingest.flatten(checked).write.mode("overwrite").parquet(f"{root}/landing/batch_id={INCOMPLETE}")
+    ingest.quarantine(checked).write.mode("overwrite").parquet(f"{root}/quarantine/batch_id={INCOMPLETE}")
+
+
 def unfinished_runs(attempts: DataFrame) -> DataFrame:
     """Runs without an ending: ``gave_up`` if every attempt made has failed,
     ``incomplete`` if attempts before the last one are missing."""

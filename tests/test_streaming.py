@@ -39,6 +39,16 @@ def test_runs_are_taken_up_once_when_their_attempts_are_complete(spark):
     assert [(r["run_id"], r["state"]) for r in unfinished] == [("retrying", "gave_up")]
 
 
+def test_a_run_without_its_first_attempt_lands_until_it_arrives(spark):
+    root = fresh_dir(spark, "attempts")
+    responses.ingest_batch(spark, root, attempts(spark, (2, "late", 2, 200), (4, "open", 2, 503)), 0)
+    responses.land_incomplete(spark, root)
+    assert read(spark, f"{root}/quarantine") == [("late", "V2", responses.INCOMPLETE)]
+    responses.ingest_batch(spark, root, attempts(spark, (1, "late", 1, 503)), 1)
+    responses.land_incomplete(spark, root)
+    assert read(spark, f"{root}/quarantine") == [("late", "V2", 1)]
+
+
 def landed(spark, file_name, hours):
     values = {
         "feed_id": 1, "partition_date": DAY, "file_name": file_name, "city_id": "a", "temperature_2m": 7.5,
