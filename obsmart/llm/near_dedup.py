@@ -1,10 +1,11 @@
 """Near duplicates: documents linked by the Jaccard similarity of their shingles.
 
-The join is exact and works through a token-group matrix. Documents that were
-found similar form groups, and the matrix says which shingles occur in each
-group. A document's overlap with a group's union bounds its overlap with every
-member, so only groups that reach the bound are opened and compared member by
-member; a document's own group never is.
+The join is exact and works through a token-group matrix. Documents that share
+a much-held shingle form a group, and the matrix says which shingles occur in
+each group. A document's overlap with a group's union bounds its overlap with
+every member, so only groups that reach the bound are opened. Links of most
+documents are known before that from comparing each shingle's documents with one
+of them, and only documents that are still apart are compared.
 
 Three facts keep the matrix small. Documents with equal sets are one. In an
 order common to all documents, two similar sets must share one of their first
@@ -33,6 +34,8 @@ PERCENT = 80
 #: Rounds in which each shingle's documents are compared with one of them, before
 #: groups are compared with each other.
 LEADER_ROUNDS = 2
+#: Shingles of a group that are held at once.
+PART_SHINGLES = 1 << 20
 #: Least and greatest size of the frequency table, as a power of two.
 TABLE_BITS = (18, 24)
 
@@ -113,8 +116,16 @@ def _whole_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": pa.ListArray.from_arrays(ends, values)})
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def whole_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``doc_id`` and ``shingles`` of the documents in ``ids``, which alone are hashed and stored."""
+    chosen = filter_by_ids(docs, ids.select("doc_id").distinct(), "doc_id", keep=True)
+    return materialize(chosen.mapInArrow(_whole_sets, "doc_id bigint, shingles array<bigint>"), name="shingle-sets")
+
+
+def similar_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) whose whole sets reach the similarity."""
+    pairs = materialize(pairs, name="pairs")
+    sets = whole_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
     both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a").join(
         sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b"
     )
@@ -203,27 +214,25 @@ def label_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
         .drop("holders"),
         name="first-shingles",
     )
-    compared = materialize(entries.select("doc_id").distinct(), name="compared")
-    sets = materialize(
-        filter_by_ids(docs, compared, "doc_id", keep=True).mapInArrow(_whole_sets, "doc_id bigint, shingles array<bigint>"),
-        name="shingle-sets",
-    )
 
-    links = groups = None
+    links = linked = None
     for turn in range(LEADER_ROUNDS):
-        grouped = _with_groups(entries, groups)
-        leader = F.min(F.struct(F.xxhash64(F.lit(turn), "doc_id").alias("draw"), "doc_id", "n", "group_id"))
+        known = _with_components(entries, linked)
+        leader = F.min(F.struct(F.xxhash64(F.lit(turn), "doc_id").alias("draw"), "doc_id", "n", "component"))
         pairs = (
-            grouped.withColumn("leader", leader.over(of_shingle))
-            .where((F.col("group_id") != F.col("leader.group_id")) & _sizes_fit(F.col("n"), F.col("leader.n")))
-            .select(F.col("doc_id").alias("a"), F.col("leader.doc_id").alias("b"))
-            .distinct()
+            known.withColumn("leader", leader.over(of_shingle))
+            .where((F.col("component") != F.col("leader.component")) & _sizes_fit(F.col("n"), F.col("leader.n")))
+            .groupBy(F.col("doc_id").alias("a"), F.col("leader.doc_id").alias("b"), "n", F.col("leader.n").alias("n_b"))
+            .agg(F.count("*").alias("shared"))
+            # Others may lead some of the shared shingles, so half of them will do.
+            .where(2 * F.col("shared") >= _needed(F.col("n"), F.col("n_b")))
+            .select("a", "b")
         )
-        found = similar_pairs(pairs, sets)
+        found = similar_pairs(pairs, docs)
         links = materialize(found if links is None else links.unionByName(found), name="links")
-        groups = components(links)
+        linked = components(links)
 
-    links = links.unionByName(similar_pairs(_open_groups(_with_groups(entries, groups)), sets))
+    links = links.unionByName(links_between_components(_with_components(entries, linked), docs))
     linked = components(links)
     return (
         classes.join(linked.withColumnRenamed("doc_id", "first_id"), "first_id", "left")
@@ -232,46 +241,153 @@ def label_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
     )
 
 
-def _with_groups(entries: DataFrame, groups: DataFrame | None) -> DataFrame:
-    if groups is None:
-        return entries.withColumn("group_id", F.col("doc_id"))
-    return entries.join(groups, "doc_id", "left").withColumn("group_id", F.coalesce("component", "doc_id")).drop("component")
+def _with_components(entries: DataFrame, linked: DataFrame | None) -> DataFrame:
+    if linked is None:
+        return entries.withColumn("component", F.col("doc_id"))
+    return entries.join(linked, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+
 
+def links_between_components(entries: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) that connect all similar documents of different components.
 
-def _open_groups(entries: DataFrame) -> DataFrame:
-    """The pairs of documents from different groups that may be similar."""
+    ``entries`` are the first shingles of each document with its ``component``.
+    A document's group is named by the one of them that most documents hold.
+    Of two components the smaller one's documents ask the groups of the other's,
+    first about their first shingles, then, where enough are shared, about all.
+    """
     of_shingle = Window.partitionBy("shingle")
     entries = materialize(
-        entries.withColumn("mixed", F.min("group_id").over(of_shingle) != F.max("group_id").over(of_shingle))
-        .where("mixed")
-        .drop("mixed"),
+        entries.withColumn("mixed", F.min("component").over(of_shingle) != F.max("component").over(of_shingle))
+        .withColumn("holders", F.count("*").over(of_shingle))
+        .where("mixed"),
         name="open-shingles",
     )
-    matrix = entries.groupBy("shingle", F.col("group_id").alias("other_group")).agg(
-        F.min("n").alias("least_n"), F.max("n").alias("most_n")
+    members = entries.groupBy("doc_id", "n", "component").agg(F.max(F.struct("holders", "shingle"))["shingle"].alias("group_id"))
+    sizes = members.groupBy("component").agg(F.count("*").alias("rank"))
+    members = materialize(members.join(sizes, "component"), name="groups")
+    rank = F.struct("rank", "component")
+
+    held = entries.select("shingle", "doc_id").join(members, "doc_id")
+    matrix = held.groupBy("shingle", F.col("group_id").alias("asked")).agg(
+        F.min("n").alias("least_n"), F.max("n").alias("most_n"), F.max(rank).alias("greatest")
     )
     # A group is bounded by its least demanding size, less one for rounding.
     low = F.greatest(F.col("least_n"), F.ceil(PERCENT * F.col("n") / 100.0))
     high = F.least(F.col("most_n"), F.floor(100.0 * F.col("n") / PERCENT))
-    qualifying = (
-        entries.join(matrix, "shingle")
-        .where("group_id < other_group")
-        .groupBy("doc_id", "n", "other_group")
+    asked = materialize(
+        held.join(matrix, "shingle")
+        .where(rank < F.col("greatest"))
+        .groupBy("doc_id", "n", "component", "rank", "asked")
         .agg(F.count("*").alias("shared"), F.min("least_n").alias("least_n"), F.max("most_n").alias("most_n"))
         .where((low <= high) & (F.col("shared") >= F.least(_needed(F.col("n"), low), _needed(F.col("n"), high)) - 1))
-        .select("doc_id", "other_group")
+        .select("doc_id", "n", "component", "rank", F.col("asked").alias("group_id")),
+        name="asked-groups",
     )
-    members = entries.select("shingle", F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("group_id").alias("other_group"))
-    return (
-        entries.join(qualifying, "doc_id")
-        .join(members, ["shingle", "other_group"])
-        .where(_sizes_fit(F.col("n"), F.col("n_b")))
-        .groupBy(F.col("doc_id").alias("a"), "b", "n", "n_b")
-        .agg(F.count("*").alias("shared"))
-        .where(F.col("shared") >= _needed(F.col("n"), F.col("n_b")))
-        .select("a", "b")
+
+    # A large group is dealt into parts, each of which hears every question.
+    parts = members.groupBy("group_id").agg(F.ceil(F.sum("n") / PART_SHINGLES).cast("int").alias("parts"))
+    parts = parts.join(asked.select("group_id").distinct(), "group_id")
+    answering = members.join(parts, "group_id").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
+    asking = asked.join(parts, "group_id").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    columns = ["group_id", "part", "asks", "doc_id", "n", "component", "rank"]
+    rows = answering.withColumn("asks", F.lit(False)).select(*columns).unionByName(
+        asking.withColumn("asks", F.lit(True)).select(*columns)
     )
 
+    def gathered(rows: DataFrame, sets: DataFrame) -> DataFrame:
+        return rows.join(sets, "doc_id").repartition("group_id", "part").sortWithinPartitions("group_id", "part", "asks")
+
+    firsts = entries.groupBy("doc_id").agg(F.sort_array(F.collect_list("shingle")).alias("shingles"))
+    open_rows = materialize(
+        gathered(rows, firsts).mapInArrow(
+            _still_open, "group_id bigint, part int, asks boolean, doc_id bigint, n int, component bigint, rank bigint"
+        ),
+        name="open-groups",
+    )
+    return gathered(open_rows, whole_sets(docs, open_rows)).mapInArrow(_links, "a bigint, b bigint")
+
+
+class _Group:
+    """The sets of a part of a group, as places in their union."""
+
+    def __init__(self, rows: list[tuple], sets: list[np.ndarray], whole: bool):
+        self.rows, self.whole = rows, whole
+        self.ids, self.sizes, self.components, self.ranks = np.array([row[3:] for row in rows], np.int64).T
+        self.union, self.places = np.unique(np.concatenate(sets), return_inverse=True)
+        lengths = [len(one) for one in sets]
+        self.starts = np.cumsum(lengths) - lengths
+        self.marked = np.zeros(len(self.union), np.int32)
+        self.found = np.zeros(len(rows), bool)
+
+    def similar(self, size: int, component: int, rank: int, shingles: np.ndarray) -> np.ndarray:
+        """Places of the documents that may be similar, or are if the sets are whole, and
+        whose components rank above the asking document's."""
+        least = -(-PERCENT * (size + self.sizes) // (100 + PERCENT))
+        greatest = np.maximum(size, self.sizes)
+        if not self.whole:
+            least = np.maximum(least + PERCENT * -greatest // 100 + 1, 1)
+        at = np.searchsorted(self.union, shingles)
+        at = at[self.union[np.minimum(at, len(self.union) - 1)] == shingles]
+        if len(at) < least.min():
+            return np.empty(0, np.int64)
+        self.marked[at] = 1
+        common = np.add.reduceat(self.marked[self.places], self.starts)
+        self.marked[at] = 0
+        above = (self.ranks > rank) | ((self.ranks == rank) & (self.components > component))
+        fitting = 100 * np.minimum(size, self.sizes) >= PERCENT * greatest
+        return np.flatnonzero(above & fitting & (common >= least))
+
+
+def _questions(batches: Iterable[pa.RecordBatch], whole: bool) -> Iterator[tuple[_Group, tuple, np.ndarray]]:
+    """Each asking row with the part of a group that it asks and the places found there.
+
+    Rows come sorted: a part's own documents, then those that ask it, so that
+    only the part is held.
+    """
+    place, rows, sets, group = None, [], [], None
+    for batch in in_slices(batches):
+        shingles = batch["shingles"]
+        ends, values = shingles.offsets.to_numpy(), shingles.values.to_numpy()
+        names = ("group_id", "part", "asks", "doc_id", "n", "component", "rank")
+        for at, row in enumerate(zip(*(batch[name].to_pylist() for name in names), strict=True)):
+            if place != row[:2]:
+                place, rows, sets, group = row[:2], [], [], None
+            own = values[ends[at] : ends[at + 1]]
+            if not row[2]:
+                rows.append(row)
+                sets.append(own.copy())
+            elif rows:  # none may be left in a part
+                group = group or _Group(rows, sets, whole)
+                yield group, row, group.similar(*row[4:], own)
+
+
+def _still_open(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows that may be similar to one on the other side, judged by first shingles."""
+    names = ("group_id", "part", "asks", "doc_id", "n", "component", "rank")
+    types = (pa.int64(), pa.int32(), pa.bool_(), pa.int64(), pa.int32(), pa.int64(), pa.int64())
+
+    def batch(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array([row[k] for row in rows], kind) for k, kind in enumerate(types)], names=names)
+
+    rows = []
+    for group, row, places in _questions(batches, whole=False):
+        if len(places):
+            rows.append(row)
+            rows += [group.rows[k] for k in places[~group.found[places]]]
+            group.found[places] = True
+        if len(rows) >= 10_000:
+            yield batch(rows)
+            rows = []
+    yield batch(rows)
+
+
+def _links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each asking row one similar document of each component."""
+    for group, row, places in _questions(batches, whole=True):
+        if len(places):
+            linked = group.ids[places[np.unique(group.components[places], return_index=True)[1]]]
+            yield pa.record_batch({"a": pa.array(np.full(len(linked), row[3], np.int64)), "b": pa.array(linked)})
+
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with one document, that of the smallest id, of each component.

@@ -97,6 +97,29 @@ def test_near_duplicates_match_brute_force(docs, texts):
     assert found == [(i, len(s), root[i]) for i, s in enumerate(sets)]
 
 
+def test_links_between_components_in_small_parts(spark, monkeypatch):
+    """Made-up texts, many of them just on either side of the similarity, asked part by part."""
+    monkeypatch.setattr(near_dedup, "LEADER_ROUNDS", 1)
+    monkeypatch.setattr(near_dedup, "PART_SHINGLES", 200)
+    draw = random.Random(5)
+    base = [f"w{k}" for k in range(60)]
+    texts = []
+    for _ in range(90):
+        words = list(base)
+        for _ in range(draw.randint(0, 2)):
+            words[draw.randrange(60)] = f"x{draw.randrange(40)}"
+        texts.append(" ".join(words[: draw.randint(50, 60)]))
+    sets = [shingles(text) for text in texts]
+    root = list(range(len(sets)))
+    for _ in sets:
+        for i, a in enumerate(sets):
+            for j, b in enumerate(sets[:i]):
+                if root[i] != root[j] and 100 * len(a & b) >= 80 * len(a | b):
+                    root[i] = root[j] = min(root[i], root[j])
+    found = near_dedup.label_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == [(i, len(s), root[i]) for i, s in enumerate(sets)]
+
+
 def test_components_of_long_chains(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 99), (99, 98), (60, 60)]
     found = near_dedup.components(spark.createDataFrame(links, "a long, b long")).collect()
