@@ -137,6 +137,22 @@ def anomalies_short_lookback(spark: SparkSession, tables_dir: str) -> DataFrame:
 ANOMALIES_SHORT_LOOKBACK_SQL = with_ctes(FACT_ROWS_SQL, flag_ctes(days=7, min_count=5)) + "SELECT * FROM flags"
 
 
+def heavy_precipitation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wet hours that exceed 95 percent of the location's wet hours of the 30 days before."""
+    return marts.heavy_precipitation(Inputs(spark, tables_dir).fact_rows)
+
+
+HEAVY_PRECIPITATION_SQL = with_ctes(FACT_ROWS_SQL, "wet AS (SELECT * FROM fact_rows WHERE precipitation_mm > 0)") + """
+SELECT w.location_id, w.hour_ts_utc, w.precipitation_mm, count(*) AS comparable_obs_count,
+       count(*) FILTER (WHERE e.precipitation_mm < w.precipitation_mm) AS lower_count,
+       max(e.precipitation_mm) AS greatest_before
+FROM wet w JOIN wet e ON e.location_id = w.location_id
+ AND e.hour_ts_utc >= w.hour_ts_utc - INTERVAL 30 DAY AND e.hour_ts_utc < w.hour_ts_utc
+GROUP BY w.location_id, w.hour_ts_utc, w.precipitation_mm
+HAVING count(*) >= 14 AND 100 * lower_count >= 95 * count(*)
+"""
+
+
 def anomaly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagged hour-variable pairs per location and UTC day."""
     return marts.anomaly_counts(Inputs(spark, tables_dir).flags)

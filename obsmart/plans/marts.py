@@ -7,13 +7,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from obsmart import schemas
-from obsmart.functions import calendar_attributes, condition_group, weather_label
+from obsmart.functions import calendar_attributes, condition_group, epoch_micros, weather_label
 from obsmart.operators.reshape import melt
-from obsmart.operators.seasonal import flag_outliers, trailing_baseline
+from obsmart.operators.seasonal import MICROS_PER_DAY, flag_outliers, trailing_baseline
 from obsmart.operators.spine import date_spine
 
 LOOKBACK_DAYS = 30
@@ -75,6 +75,37 @@ def anomalies(
     return flagged.select(*schemas.ANOMALY_COLUMNS)
 
 
+def heavy_precipitation(
+    fact_rows: DataFrame,
+    lookback_days: int = LOOKBACK_DAYS,
+    min_comparables: int = MIN_COMPARABLES,
+    percent_exceeded: int = 95,
+) -> DataFrame:
+    """Wet hours with more precipitation than ``percent_exceeded`` of the location's earlier wet hours.
+
+    Most hours are dry and wet ones are skewed, so ranks among wet hours tell more
+    than a z-score. Comparables lie in ``[t - lookback_days, t)``, at any hour of day;
+    a frame holds one value per hour of the lookback at most.
+    """
+    frame = Window.partitionBy("location_id").orderBy("_t").rangeBetween(-lookback_days * MICROS_PER_DAY, -1)
+    amount = F.col("precipitation_mm")
+    return (
+        fact_rows.where(amount > 0)
+        .select("location_id", "hour_ts_utc", "precipitation_mm", epoch_micros(F.col("hour_ts_utc")).alias("_t"))
+        .withColumn("_earlier", F.collect_list(amount).over(frame))
+        .select(
+            "location_id",
+            "hour_ts_utc",
+            "precipitation_mm",
+            F.size("_earlier").cast("bigint").alias("comparable_obs_count"),
+            F.size(F.filter("_earlier", lambda earlier: earlier < amount)).cast("bigint").alias("lower_count"),
+            F.array_max("_earlier").alias("greatest_before"),
+        )
+        .where(F.col("comparable_obs_count") >= min_comparables)
+        .where(100 * F.col("lower_count") >= percent_exceeded * F.col("comparable_obs_count"))
+    )
+
+
 def anomaly_counts(flags: DataFrame) -> DataFrame:
     """Flagged (hour, variable) pairs per location and UTC day."""
     return flags.groupBy("location_id", F.to_date("hour_ts_utc").alias("date_utc")).agg(

@@ -16,6 +16,7 @@ CASES = [
     ("seasonal_baseline", models.SEASONAL_BASELINE_SQL),
     ("anomalies", models.ANOMALIES_SQL),
     ("anomalies_short_lookback", models.ANOMALIES_SHORT_LOOKBACK_SQL),
+    ("heavy_precipitation", models.HEAVY_PRECIPITATION_SQL),
     ("anomaly_counts", models.ANOMALY_COUNTS_SQL),
     ("daily_rollup", models.DAILY_ROLLUP_SQL),
     ("dominant_values", models.DOMINANT_VALUES_SQL),
