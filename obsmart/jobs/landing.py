@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from obsmart import schemas
 from obsmart.jobs.inputs import Inputs
 from obsmart.jobs.shared_sql import COMMITTED_SQL, RAW_SQL, with_ctes
 from obsmart.plans import feeds, raw, raw_store, retention
@@ -155,6 +156,35 @@ WHERE NOT EXISTS (SELECT 1 FROM committed c WHERE c.feed_id = f.feed_id AND c.pa
 """
 
 
+def revision_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long the source keeps revising a day: shows whether reloading the last 8 days is enough."""
+    return raw.revision_profile(Inputs(spark, tables_dir).committed)
+
+
+def _revised_sql(variable: str) -> str:
+    size = f"abs(n.{variable} - p.{variable})"
+    if variable == "wind_direction_10m":
+        size = f"least({size}, 360 - {size})"
+    mean = f"avg({size}) FILTER (WHERE n.{variable} <> p.{variable})" if variable != "weather_code" else "CAST(NULL AS DOUBLE)"
+    return f"""SELECT s.age_days, '{variable}' AS variable, count(*) AS compared,
+       count(*) FILTER (WHERE n.{variable} IS DISTINCT FROM p.{variable}) AS changed, {mean} AS mean_change
+FROM snapshots s
+JOIN once n ON n.feed_id = s.feed_id AND n.partition_date = s.partition_date AND n.file_name = s.file_name
+JOIN once p ON p.feed_id = s.feed_id AND p.partition_date = s.partition_date AND p.file_name = s.previous
+ AND p.city_id = n.city_id AND p.hour_ts_utc = n.hour_ts_utc
+GROUP BY s.age_days"""
+
+
+REVISION_PROFILE_SQL = with_ctes(COMMITTED_SQL, """snapshots AS (
+  SELECT feed_id, partition_date, file_name,
+         lag(file_name) OVER (PARTITION BY feed_id, partition_date ORDER BY file_name) AS previous,
+         CAST(min(ingested_at_utc) AT TIME ZONE 'UTC' AS DATE) - partition_date AS age_days
+  FROM committed GROUP BY feed_id, partition_date, file_name
+)""", f"""once AS (
+  SELECT DISTINCT feed_id, partition_date, file_name, city_id, hour_ts_utc, {", ".join(schemas.RAW_VARIABLES)} FROM committed
+)""") + "\nUNION ALL\n".join(_revised_sql(variable) for variable in schemas.RAW_VARIABLES)
+
+
 def snapshot_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Values the newest snapshot of each feed-day revised from the one before it."""
     return raw.snapshot_revisions(Inputs(spark, tables_dir).committed)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsmart import schemas
@@ -169,3 +169,45 @@ def snapshot_revisions(committed_rows: DataFrame) -> DataFrame:
         .where(F.col("_c").isNotNull())
         .select(*keys, "_c.variable", "previous_file", "newest_file", "_c.previous_value", "_c.newest_value")
     )
+
+
+def revision_profile(committed_rows: DataFrame) -> DataFrame:
+    """How many values each snapshot changed from the one before it, by variable and age of the day.
+
+    Only hours that both snapshots hold are compared. Null versus a value is a
+    change without a size; weather codes have no sizes, and wind directions
+    differ by the shorter way round.
+    """
+    variables = schemas.RAW_VARIABLES
+    hour = [*FEED_DAY, "city_id", "hour_ts_utc"]
+    snapshots = committed_rows.groupBy(*SNAPSHOT).agg(F.min("ingested_at_utc").alias("_at")).select(
+        *SNAPSHOT,
+        F.row_number().over(Window.partitionBy(*FEED_DAY).orderBy("file_name")).alias("_place"),
+        F.datediff(F.to_date("_at"), "partition_date").alias("age_days"),
+    )
+    values = F.struct(*[F.col(v).cast("double").alias(v) for v in variables])
+    rows = committed_rows.groupBy(*hour, "file_name").agg(F.max(values).alias("new"))
+    in_order = Window.partitionBy(*hour).orderBy("_place")
+    pairs = (
+        rows.join(snapshots, SNAPSHOT)
+        .withColumn("old", F.lag("new").over(in_order))
+        .withColumn("_before", F.lag("_place").over(in_order))
+        .where("_before = _place - 1")
+    )
+
+    def profile(v: str):
+        old, new = F.col(f"old.{v}"), F.col(f"new.{v}")
+        changed = ~old.eqNullSafe(new)
+        size = F.abs(new - old)
+        if v == "wind_direction_10m":
+            size = F.least(size, 360 - size)
+        mean = F.lit(None).cast("double") if v == "weather_code" else F.avg(F.when(changed, size))
+        return F.struct(
+            F.lit(v).alias("variable"),
+            F.count(F.lit(1)).alias("compared"),
+            F.count_if(changed).alias("changed"),
+            mean.alias("mean_change"),
+        )
+
+    profiles = pairs.groupBy("age_days").agg(F.array(*[profile(v) for v in variables]).alias("_profiles"))
+    return profiles.select("age_days", F.explode("_profiles").alias("_p")).select("age_days", "_p.*")

@@ -17,6 +17,7 @@ CASES = [
     ("slice_stats", landing.SLICE_STATS_SQL),
     ("ingest_profile", landing.INGEST_PROFILE_SQL),
     ("feed_coverage", landing.FEED_COVERAGE_SQL),
+    ("revision_profile", landing.REVISION_PROFILE_SQL),
     ("snapshot_revisions", landing.SNAPSHOT_REVISIONS_SQL),
     ("feed_summary", landing.FEED_SUMMARY_SQL),
     ("prune_snapshots", landing.PRUNE_SNAPSHOTS_SQL),
