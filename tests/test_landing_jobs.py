@@ -29,3 +29,12 @@ CASES = [
 def test_landing_job_matches_sql(spark, name, sql, scale):
     tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_same_rows(getattr(landing, name)(spark, tables_dir), sql, tables_dir)
+
+
+def test_revisions_are_profiled_with_one_shuffle_of_the_rows(spark, sf001, monkeypatch):
+    from obsmart.plans import raw
+
+    monkeypatch.setattr(raw, "ROWS_PER_TASK", 1000)
+    plan = landing.revision_profile(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(") - plan.count("hashpartitioning(age_days") == 1
+    assert "Join" not in plan
