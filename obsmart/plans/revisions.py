@@ -42,8 +42,8 @@ def _with_day(flags: DataFrame) -> DataFrame:
 
 
 def _all_marts(fact: DataFrame, dim_location: DataFrame, dim_date: DataFrame) -> tuple[DataFrame, DataFrame]:
-    rows = staging.fact_rows(fact)
-    flags = marts.anomalies(rows)
+    rows = materialize(staging.fact_rows(fact), name="fact-rows")
+    flags = materialize(marts.anomalies(rows), name="flags")
     return flags, marts.daily_summary(rows, flags, dim_location, dim_date)
 
 
@@ -56,8 +56,8 @@ def build(spark: SparkSession, root: str, fact: DataFrame, dim_location: DataFra
     changes = {}
     for name, rows in tables.items():
         before = read_days(spark, root, name, old[name], after)
-        days = (_with_day(before) if name == ANOMALIES else before).select("date_utc")
-        changes[name] = (rows, days.unionByName(rows.select("date_utc")))
+        # The days of the new rows are found in what is written; only the old ones are needed here.
+        changes[name] = (rows, (_with_day(before) if name == ANOMALIES else before).select("date_utc"))
     return replace_days(spark, root, changes, after)
 
 

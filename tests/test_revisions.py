@@ -46,3 +46,9 @@ def test_revised_marts_equal_a_whole_build(spark, monkeypatch):
     assert tables(spark, root) == after
     with pytest.raises(day_sets.ChangedMeanwhile):
         day_sets.replace_days(spark, root, {}, after=1)
+
+
+def test_a_build_scores_the_hours_once(spark):
+    inputs = Inputs(spark, data_dir("sf0.01"))
+    for table in revisions._all_marts(inputs.fact, inputs.dim_location, inputs.dim_date):
+        assert "Window" not in table._jdf.queryExecution().executedPlan().toString()
