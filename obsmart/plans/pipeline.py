@@ -112,7 +112,7 @@ def build_marts(spark: SparkSession, root: str, fact: DataFrame, locations: Data
     dim_date = marts.dim_date(spark, FIRST_PARTITION, marts.calendar_end(as_of))
     warehouse.write_table(dim_location, f"{root}/{warehouse.DIM_LOCATION}")
     warehouse.write_table(dim_date, f"{root}/{warehouse.DIM_DATE}")
-    rows = staging.fact_rows(fact)
+    rows = materialize(staging.fact_rows(fact), spark, "fact-rows")
     warehouse.write_table(marts.anomalies(rows), f"{root}/{warehouse.ANOMALIES}")
     flags = spark.read.schema(schemas.ANOMALIES).parquet(f"{root}/{warehouse.ANOMALIES}")
     summary = marts.daily_summary(rows, flags, dim_location, dim_date)

@@ -227,6 +227,8 @@ def test_plans_stay_in_the_jvm_and_baselines_need_no_join(spark, sf001):
         assert "EvalPython" not in plan
     baseline = models.seasonal_baseline(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in baseline and "Window" in baseline
+    # The measures of an hour share a row until their baselines are known.
+    assert baseline.index("Expand") < baseline.index("Window")
 
 
 def test_day_filter_reaches_the_scan(spark, sf001):
