@@ -8,11 +8,16 @@ writer here is idempotent) or by replaying the landing.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import contextlib
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+#: Shuffled data per task of a partitioned write. Each task sorts its rows in memory, and
+#: rows that repeat long texts, such as URLs, are some twenty times as large there.
+TASK_INPUT = "8m"
+
 
 class SchemaDrift(ValueError):
     """A batch whose column names or types differ from its target table."""
@@ -44,13 +49,29 @@ def replace_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
     gets few files while adaptive execution still splits an oversized
     partition over several tasks.
     """
-    (
-        df.hint("rebalance", *partition_cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
+    with task_input(df.sparkSession, TASK_INPUT):
+        (
+            df.hint("rebalance", *partition_cols)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*partition_cols)
+            .parquet(path)
+        )
+
+
+@contextlib.contextmanager
+def task_input(spark: SparkSession, size: str) -> Iterator[None]:
+    """Have adaptive execution aim at ``size`` of shuffled data per task for a while, and
+    join with tables whose parts are no larger than that by hashing them, not by sorting both sides."""
+    settings = ["spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"]
+    before = {name: spark.conf.get(name) for name in settings}
+    for name in settings:
+        spark.conf.set(name, size)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

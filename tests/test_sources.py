@@ -67,3 +67,17 @@ def test_views_answer_sql(spark, sf001):
     assert "daily_weather_summary" in names
     n = spark.sql("SELECT count(*) AS n FROM daily_weather_summary s JOIN dim_location l USING (location_id)").first()["n"]
     assert n == spark.table("daily_weather_summary").count()
+
+
+def test_a_large_day_is_written_by_several_tasks(spark, monkeypatch):
+    from obsmart.operators import merge
+    from obsmart.session import fresh_dir
+
+    monkeypatch.setattr(merge, "TASK_INPUT", "16k")
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before, path = spark.conf.get(setting), fresh_dir(spark, "days")
+    rows = spark.range(0, 40000, 1, 8).selectExpr("id", "DATE '2026-05-09' AS day")
+    merge.replace_partitions(rows, path, "day")
+    written = spark.read.parquet(path)
+    assert written.count() == 40000 and len(written.inputFiles()) > 2
+    assert spark.conf.get(setting) == before
