@@ -108,11 +108,20 @@ def load_fact(spark: SparkSession, path: str, fact: DataFrame) -> None:
 def build_marts(spark: SparkSession, root: str, fact: DataFrame, locations: DataFrame, as_of: dt.date) -> DataFrame:
     """Rebuild dimensions, anomalies and the daily summary whole from ``fact``;
     returns the summary as written."""
+    return build_marts_from_rows(spark, root, stored_fact_rows(spark, fact), locations, as_of)
+
+
+def stored_fact_rows(spark: SparkSession, fact: DataFrame) -> DataFrame:
+    """The fact reduced to one row per key, stored for the marts and checks that read it."""
+    return materialize(staging.fact_rows(fact), spark, "fact-rows")
+
+
+def build_marts_from_rows(spark: SparkSession, root: str, rows: DataFrame, locations: DataFrame, as_of: dt.date) -> DataFrame:
+    """``build_marts`` from a fact that is already reduced to one row per key."""
     dim_location = marts.dim_location(locations)
     dim_date = marts.dim_date(spark, FIRST_PARTITION, marts.calendar_end(as_of))
     warehouse.write_table(dim_location, f"{root}/{warehouse.DIM_LOCATION}")
     warehouse.write_table(dim_date, f"{root}/{warehouse.DIM_DATE}")
-    rows = materialize(staging.fact_rows(fact), spark, "fact-rows")
     warehouse.write_table(marts.anomalies(rows), f"{root}/{warehouse.ANOMALIES}")
     flags = spark.read.schema(schemas.ANOMALIES).parquet(f"{root}/{warehouse.ANOMALIES}")
     summary = marts.daily_summary(rows, flags, dim_location, dim_date)
@@ -273,11 +282,12 @@ def full_rebuild(
     fact_path = f"{root}/{warehouse.FACT}"
     write_fresh_fact(staged, fact_path)
     fact = read_fact(spark, fact_path)
-    summary = build_marts(spark, root, fact, locations, as_of)
+    rows = stored_fact_rows(spark, fact)
+    summary = build_marts_from_rows(spark, root, rows, locations, as_of)
     flags = spark.read.schema(schemas.ANOMALIES).parquet(f"{root}/{warehouse.ANOMALIES}")
     checks = quality.standard_checks(
         locations, committed_rows, fact, raw_rows, fact, summary, flags,
-        FIRST_PARTITION, marts.calendar_end(as_of) - dt.timedelta(days=1),
+        FIRST_PARTITION, marts.calendar_end(as_of) - dt.timedelta(days=1), deduplicated_fact=rows,
     )
     results = quality.run_suite(spark, checks)
     results_path = f"{published}/checks/results"

@@ -6,7 +6,8 @@ import re
 import pytest
 
 from obsmart import schemas
-from obsmart.plans import raw
+from obsmart.plans import pipeline, raw, staging
+from obsmart.session import fresh_dir
 
 DAY = dt.date(2026, 5, 9)
 LOADED = dt.datetime(2026, 5, 10, 4, 20, 0)
@@ -24,6 +25,11 @@ def landed(spark, *snapshots):
     return spark.createDataFrame(rows, schemas.LANDED)
 
 
+def places(spark):
+    values = {"city_id": "a", "city_name": "A", "country": "X", "latitude": 10.0, "longitude": 20.0, "timezone": "UTC", "position": 0}
+    return spark.createDataFrame([tuple(values.get(f.name) for f in schemas.LOCATIONS.fields)], schemas.LOCATIONS)
+
+
 def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -52,3 +58,12 @@ def test_rows_to_write_are_shuffled_only_for_a_list_too_long_to_send(spark, monk
         assert found(newest) == [(1, "2.parquet", 0), (1, "2.parquet", 0), (2, "1.parquet", 5)]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_a_full_rebuild_deduplicates_its_fact_once(spark, monkeypatch):
+    calls, fact_rows = [], staging.fact_rows
+    monkeypatch.setattr(staging, "fact_rows", lambda fact: calls.append(1) or fact_rows(fact))
+    rows = landed(spark, (1, "1.parquet", range(24)))
+    summary = pipeline.full_rebuild(spark, fresh_dir(spark, "rebuild"), rows, places(spark), DAY)
+    assert [r["hours_observed"] for r in summary.collect()] == [24]
+    assert len(calls) == 1
