@@ -6,8 +6,9 @@ import re
 import pytest
 
 from obsmart import schemas
-from obsmart.plans import pipeline, raw, staging
+from obsmart.plans import pipeline, raw, raw_store, staging, warehouse
 from obsmart.session import fresh_dir
+from obsmart.streaming import refresh
 
 DAY = dt.date(2026, 5, 9)
 LOADED = dt.datetime(2026, 5, 10, 4, 20, 0)
@@ -67,3 +68,19 @@ def test_a_full_rebuild_deduplicates_its_fact_once(spark, monkeypatch):
     summary = pipeline.full_rebuild(spark, fresh_dir(spark, "rebuild"), rows, places(spark), DAY)
     assert [r["hours_observed"] for r in summary.collect()] == [24]
     assert len(calls) == 1
+
+
+def test_a_refresh_stores_the_derived_rows_once(spark, monkeypatch):
+    stored, materialize = [], raw_store.materialize
+
+    def recorded(df, spark=None, name="stage"):
+        stored.append(name)
+        return materialize(df, spark, name)
+
+    for module in (raw_store, refresh):
+        monkeypatch.setattr(module, "materialize", recorded)
+    root, rows = fresh_dir(spark, "refresh"), landed(spark, (1, "1.parquet", [0, 1]), (1, "2.parquet", [3]))
+    touched = rows.select(*raw.FEED_DAY).distinct()
+    refresh.refresh_days(spark, root, rows, touched, spark.createDataFrame([], schemas.FACT), places(spark), 0)
+    assert found(raw_store.read_raw(spark, f"{root}/{warehouse.RAW}")) == [(1, "2.parquet", 3)]
+    assert "derived" in stored and "feed-days" not in stored
