@@ -14,9 +14,14 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-#: Shuffled data per task of a partitioned write. Each task sorts its rows in memory, and
-#: rows that repeat long texts, such as URLs, are some twenty times as large there.
+#: Shuffled data per task of a partitioned write. Rows that repeat long texts, such as
+#: URLs, are some twenty times as large in memory.
 TASK_INPUT = "8m"
+#: Partitions that a task writes side by side, as the rows come; rows are sorted only beyond that.
+OPEN_PARTITIONS = 200
+#: Parts that a partitioned write shuffles its rows into. Up to this number a task appends each
+#: row to its part's file; for more parts it would first gather all the rows it reads in memory.
+SHUFFLE_PARTS = 200
 
 
 class SchemaDrift(ValueError):
@@ -47,11 +52,14 @@ def replace_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
 
     Rows are rebalanced by the partition columns first, so each partition
     gets few files while adaptive execution still splits an oversized
-    partition over several tasks.
+    partition over several tasks. Rows pass through the tasks without being
+    gathered there, however many a task reads.
     """
-    with task_input(df.sparkSession, TASK_INPUT):
+    spark = df.sparkSession
+    parts = min(int(spark.conf.get("spark.sql.shuffle.partitions")), SHUFFLE_PARTS)
+    with task_input(spark, TASK_INPUT):
         (
-            df.hint("rebalance", *partition_cols)
+            df.hint("rebalance", parts, *partition_cols)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_cols)
@@ -61,12 +69,17 @@ def replace_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
 
 @contextlib.contextmanager
 def task_input(spark: SparkSession, size: str) -> Iterator[None]:
-    """Have adaptive execution aim at ``size`` of shuffled data per task for a while, and
-    join with tables whose parts are no larger than that by hashing them, not by sorting both sides."""
-    settings = ["spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"]
+    """Have adaptive execution aim at ``size`` of shuffled data per task for a while, join
+    with tables whose parts are no larger than that by hashing them, not by sorting both
+    sides, and write up to ``OPEN_PARTITIONS`` partitions without sorting."""
+    settings = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": size,
+        "spark.sql.maxConcurrentOutputFileWriters": str(OPEN_PARTITIONS),
+    }
     before = {name: spark.conf.get(name) for name in settings}
-    for name in settings:
-        spark.conf.set(name, size)
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
