@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 
 from obsmart.llm.bpe import SPLIT
 from obsmart.llm.tables import read, use_small_batches
-from obsmart.session import fresh_dir, materialize
+from obsmart.session import fresh_dir, materialize, shuffles_removed
 
 #: Tokens of a sequence, and sequences of a shard.
 LENGTH, PER_SHARD = 512, 8192
+#: Parts in which the shards are written, one after another. Each reads all stored sequences.
+PASSES = 4
 #: Rounds of the Feistel network.
 ROUNDS = 6
 #: Ends each record, as the text writer asks for; ids are two bytes each before it.
@@ -142,17 +144,27 @@ def in_training_order(sequences: DataFrame, key: int) -> DataFrame:
 
 
 def write_shards(ordered: DataFrame, path: str) -> None:
-    """Writes ``tokens`` to one file per shard and range of slots, in slot order."""
-    shards = ordered.select(F.floor(F.col("slot") / PER_SHARD).cast("int").alias("shard"), "slot", "tokens")
-    count = (shards.agg(F.max("shard")).first()[0] or 0) + 1
-    (
-        shards.repartitionByRange(count, "shard")
-        .sortWithinPartitions("shard", "slot")
-        .select("shard", F.col("tokens").cast("string").alias("value"))
-        .write.option("lineSep", RECORD_END)
-        .partitionBy("shard")
-        .text(path)
-    )
+    """Writes ``tokens`` to one file per shard and range of slots, in slot order.
+
+    The shards are written in ``PASSES`` parts. Each shuffles only its own sequences,
+    and its shuffle files go when it ends, so that they never hold all sequences.
+    """
+    shard = F.floor(F.col("slot") / PER_SHARD).cast("int")
+    shards = ordered.select(shard.alias("shard"), "slot", "tokens")
+    with shuffles_removed(ordered.sparkSession):
+        count = (shards.agg(F.max("shard")).first()[0] or 0) + 1
+        together = -(-count // PASSES)
+        for first in range(0, count, together):
+            (
+                shards.where(F.col("shard").between(first, first + together - 1))
+                .repartitionById(together, F.col("shard") - first)
+                .sortWithinPartitions("shard", "slot")
+                .select("shard", F.col("tokens").cast("string").alias("value"))
+                .write.mode("append" if first else "error")
+                .option("lineSep", RECORD_END)
+                .partitionBy("shard")
+                .text(path)
+            )
 
 
 def read_shards(spark: SparkSession, path: str, from_slot: int = 0) -> DataFrame:

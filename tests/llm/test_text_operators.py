@@ -4,6 +4,7 @@ import glob
 import hashlib
 import os
 import random
+import time
 import zlib
 
 import duckdb
@@ -292,6 +293,30 @@ def test_training_order_is_a_permutation_and_resumes(spark, docs, tmp_path):
     assert sorted((r.slot, bytes(r.tokens)) for r in later) == expected[5:]
 
 
+def shuffle_files(spark):
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = blocks.getAllFiles()
+    names = (files.apply(i).getName() for i in range(files.size()))
+    return {name for name in names if name.startswith("shuffle_")}
+
+
+def test_shards_written_in_parts_leave_no_shuffle_files(spark, docs, tmp_path, monkeypatch):
+    monkeypatch.setattr(training_order, "PER_SHARD", 2)
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    ordered = training_order.in_training_order(training_order.pack_sequences(docs, ranks), key=1)
+    expected = sorted((r.slot, bytes(r.tokens)) for r in ordered.collect())
+    path, before = tmp_path / "shards", shuffle_files(spark)
+    training_order.write_shards(ordered, str(path))
+    shards = (len(expected) + 1) // 2
+    assert shards > 2 and [len(list(path.glob(f"shard={s}/*.txt"))) for s in range(shards)] == [1] * shards
+    assert sorted((r.slot, bytes(r.tokens)) for r in training_order.read_shards(spark, str(path)).collect()) == expected
+    for _ in range(50):  # they are removed in the background
+        if shuffle_files(spark) <= before:
+            break
+        time.sleep(0.2)
+    assert shuffle_files(spark) <= before
+
+
 def test_training_order_of_no_documents(spark, docs, tmp_path):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     ordered = training_order.in_training_order(training_order.pack_sequences(docs.limit(0), ranks), key=1)
