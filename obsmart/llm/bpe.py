@@ -141,19 +141,30 @@ class BytePairCodec:
         with open(path, encoding="utf-8") as file:
             definition = spark.sparkContext.broadcast(file.read())
 
-        @F.arrow_udf("array<int>")
-        def encode(texts: pa.Array) -> pa.Array:
+        def encoded(texts: pa.Array) -> pa.ListArray:
             words = vocabulary(definition.value)
             ids = [words.encode(text.as_py() or "") for text in texts]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
 
-        @F.arrow_udf("string")
-        def decode(ids: pa.Array) -> pa.Array:
+        def decoded(ids: pa.Array) -> pa.Array:
             words = vocabulary(definition.value)
             return pa.array([words.decode(x.values.to_numpy().tolist() if x.is_valid else ()) for x in ids], pa.string())
 
-        self._encode, self._decode = encode, decode
+        @F.arrow_udf("array<int>")
+        def encode(texts: pa.Array) -> pa.Array:
+            return encoded(texts)
+
+        @F.arrow_udf("string")
+        def decode(ids: pa.Array) -> pa.Array:
+            return decoded(ids)
+
+        @F.arrow_udf("struct<token_ids array<int>, decoded_text string>")
+        def round_trip(texts: pa.Array) -> pa.Array:
+            ids = encoded(texts)
+            return pa.StructArray.from_arrays([ids, decoded(ids)], ["token_ids", "decoded_text"])
+
+        self._encode, self._decode, self._round_trip = encode, decode, round_trip
 
     def encode(self, text: Column) -> Column:
         """Token ids of ``text``; a null text is empty."""
@@ -163,6 +174,14 @@ class BytePairCodec:
         """The text of ``ids``; null is empty."""
         return self._decode(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """A struct of the ``token_ids`` of ``text`` and the ``decoded_text`` of those ids.
+
+        ``decode`` of what ``encode`` gives is the same, but takes a second worker, with
+        a vocabulary of its own, for each task.
+        """
+        return self._round_trip(text)
+
 
 def default_vocabulary() -> str:
     """The byte-level vocabulary file of the folder that ``TOKENIZER_DIR`` names."""
@@ -172,9 +191,8 @@ def default_vocabulary() -> str:
 def round_trip(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     """``docs`` with ``token_ids`` of the text and the ``decoded_text`` of those ids."""
     codec = BytePairCodec(docs.sparkSession, vocabulary_path)
-    # The expression between the two calls makes Spark encode once and reuse the ids.
-    ids = F.coalesce("token_ids", F.array().cast("array<int>"))
-    return docs.withColumn("token_ids", codec.encode(F.col("text"))).withColumn("decoded_text", codec.decode(ids))
+    both = codec.round_trip(F.col("text"))
+    return docs.withColumns({name: both[name] for name in ("token_ids", "decoded_text")})
 
 
 def token_digests(docs: DataFrame, vocabulary_path: str) -> DataFrame:

@@ -136,6 +136,12 @@ def test_encoding_equals_the_tokenizers_library(docs, texts):
         assert row.decoded_text == reference.decode(expected, skip_special_tokens=False)
 
 
+def test_a_task_encodes_and_decodes_in_one_worker(spark, docs):
+    for frame in (bpe.round_trip(docs, bpe.default_vocabulary()), corpus_pipeline.encode(spark, docs, "")):
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("ArrowEvalPython") == 1
+
+
 def test_shards_are_exact_and_gapless(docs, texts):
     rows = sharding.shuffle_into_shards(docs, shards=7, seed=3).collect()
     assert sorted(r.doc_id for r in rows) == list(range(len(texts)))
